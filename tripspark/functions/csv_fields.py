@@ -28,17 +28,26 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Array of the line's fields: split on commas outside quotes, then unquoted and trimmed."""
-    parts = F.split(line, _FIELD_SEPARATOR, -1)
+def raw_fields(line: Column) -> Column:
+    """The line split on commas outside double quotes, fields still quoted and padded.
+
+    Lines without a double quote (nearly all) take a plain split; only quoted lines pay for the
+    quote-aware regular expression.
+    """
+    return F.when(line.contains('"'), F.split(line, _FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
-    def clean(x: Column) -> Column:
-        t = F.trim(x)
-        quoted = t.rlike('^".*"$') & (F.length(t) >= 2)
-        inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-        return F.trim(F.when(quoted, inner).otherwise(t))
 
-    return F.transform(parts, clean)
+def clean_field(field: Column) -> Column:
+    """Trim, remove enclosing double quotes (a doubled quote inside is one quote), trim again."""
+    t = F.trim(field)
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
+    return F.trim(F.when(quoted, inner).otherwise(t))
+
+
+def split_fields(line: Column) -> Column:
+    """Array of the line's cleaned fields (used for headers, one row per file)."""
+    return F.transform(raw_fields(line), clean_field)
 
 
 def null_token(value: Column) -> Column:

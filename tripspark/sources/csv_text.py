@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripspark.functions.csv_fields import (
-    DECIMAL_TEXT,
     FLOAT_TEXT,
     INTEGER_TEXT,
+    clean_field,
     infer_kind,
     null_token,
+    raw_fields,
     split_fields,
     strip_cr,
     typed_value,
@@ -59,9 +60,15 @@ GREEN_TIMESTAMPS = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_name`` and its header's column names (``_header``)."""
+def headers(lines: DataFrame, file_count: int | None = None) -> DataFrame:
+    """One row per file: ``file_name`` and its header's column names (``_header``).
+
+    Broadcast when the number of files is known (``file_count``) or counted to be at most
+    ``MAX_BROADCAST_FILES``; otherwise joined by a shuffle.
+    """
     head = lines.where(F.col("line_no") == 0).select("file_name", split_fields(strip_cr(F.col("line"))).alias("_header"))
+    if file_count is not None:
+        return F.broadcast(head) if file_count <= MAX_BROADCAST_FILES else head
     return sized_broadcast(head, MAX_BROADCAST_FILES)
 
 
@@ -71,36 +78,68 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") >= 1) & (clean != "")).withColumn("_text", clean)
 
 
-def parse_lines(lines: DataFrame, types: dict[str, str] = GREEN_CSV_TYPES) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one partition per core.
+
+    Large inputs already arrive in many splits and pass through untouched; a small input read
+    as one or two splits is redistributed round-robin so every core parses a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def parse_lines(lines: DataFrame, types: dict[str, str] = GREEN_CSV_TYPES, file_count: int | None = None) -> DataFrame:
     """Typed columns for every data line, plus ``source_month``, ``error`` and the raw ``line``.
 
     ``error`` is NULL for a good line, ``fields`` when its field count differs from its header's,
     else the first column in header order whose value does not parse; an error line has all
-    value columns NULL. Repeated lines are kept.
+    value columns NULL. Repeated lines are kept. ``file_count``, when the caller knows it, bounds
+    the header table without counting it.
     """
-    data = data_lines(lines).join(headers(lines), "file_name", "inner")
-    fields = data.withColumn("_fields", split_fields(F.col("_text")))
-    values: dict[str, Column] = {}
-    bad: dict[str, Column] = {}
-    for name, spark_type in types.items():
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        raw = null_token(F.get(F.col("_fields"), (pos - 1).cast("int")))
-        value, ok = typed_value(raw, spark_type)
-        values[name] = value
-        bad[name] = ~ok
-    bad_map = F.create_map(*[x for n, b in bad.items() for x in (F.lit(n), b)])
-    first_bad = F.get(F.filter(F.col("_header"), lambda h: F.coalesce(F.try_element_at(bad_map, h), F.lit(False))), 0)
+    data = spread(data_lines(lines)).join(headers(lines, file_count), "file_name", "inner")
+    names = list(types)
+    # Stage 1: split once; find where each wanted column sits in this file's header.
+    split = data.select(
+        "file_name", "line_no", "line", "_header",
+        raw_fields(F.col("_text")).alias("_fields"),
+        *[F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)],
+    )
+    # Stage 2: the raw text of each wanted column (NULL for a missing column or a null token).
+    raw = split.select(
+        "file_name", "line_no", "line", "_header", "_fields",
+        *[f"_p{i}" for i in range(len(names))],
+        *[null_token(clean_field(F.get(F.col("_fields"), F.col(f"_p{i}") - 1))).alias(f"_r{i}") for i in range(len(names))],
+    )
+    # Stage 3: typed values, each computed once.
+    typed = raw.select(
+        "file_name", "line_no", "line", "_header", "_fields",
+        *[f"_p{i}" for i in range(len(names))],
+        *[f"_r{i}" for i in range(len(names))],
+        *[typed_value(F.col(f"_r{i}"), types[n])[0].cast(types[n]).alias(f"_v{i}") for i, n in enumerate(names)],
+    )
+    # A field is bad when it has text but no typed value; keep its header position.
+    bad_positions = [F.when(F.col(f"_r{i}").isNotNull() & F.col(f"_v{i}").isNull(), F.col(f"_p{i}")) for i in range(len(names))]
+    typed = typed.select(
+        "file_name", "line_no", "line", "_header", "_fields",
+        *[f"_v{i}" for i in range(len(names))],
+        *[b.alias(f"_b{i}") for i, b in enumerate(bad_positions)],
+    )
+    # The first bad column in header order has the smallest header position among bad ones.
+    first_bad = F.get(F.col("_header"), F.least(*[F.col(f"_b{i}") for i in range(len(names))]) - 1)
     error = F.when(F.size("_fields") != F.size("_header"), F.lit("fields")).otherwise(first_bad)
-    with_error = fields.withColumn("error", error)
+    with_error = typed.withColumn("error", error)
     good = F.col("error").isNull()
-    return with_error.select(
-        "file_name",
-        "line_no",
+    record = F.struct(
+        F.col("file_name"),
+        F.col("line_no"),
         file_month("file_name").alias("source_month"),
-        *[F.when(good, v).cast(types[n]).alias(n) for n, v in values.items()],
-        "error",
+        *[F.when(good, F.col(f"_v{i}")).alias(n) for i, n in enumerate(names)],
+        F.col("error"),
         F.col("line"),
     )
+    # Emit the record through a generator: later filters on ``error`` then stay above it instead
+    # of being pushed down with every typed expression inlined into them.
+    return with_error.select(F.inline(F.array(record)))
 
 
 def parsed_columns(types: dict[str, str] = GREEN_CSV_TYPES) -> list[str]:
@@ -120,10 +159,10 @@ def infer_schema(lines: DataFrame, timestamp_columns=GREEN_TIMESTAMPS) -> DataFr
     task sends one row per file column, not one per field.
     """
     head = headers(lines)
-    data = data_lines(lines).join(head, "file_name", "inner")
-    data = data.withColumn("_fields", split_fields(F.col("_text"))).where(F.size("_fields") == F.size("_header"))
+    data = spread(data_lines(lines)).join(head, "file_name", "inner")
+    data = data.withColumn("_fields", raw_fields(F.col("_text"))).where(F.size("_fields") == F.size("_header"))
     cells = data.select("file_name", F.posexplode("_fields").alias("position", "_raw"))
-    cells = cells.withColumn("_v", null_token(F.col("_raw")))
+    cells = cells.withColumn("_v", null_token(clean_field(F.col("_raw"))))
     stats = cells.groupBy("file_name", "position").agg(
         F.count("_v").alias("_present"),
         F.bool_and(F.coalesce(F.col("_v").rlike(INTEGER_TEXT), F.lit(True))).alias("_int"),
