@@ -45,3 +45,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (under the shared folder) and return it read back.
+
+    One job, and the returned DataFrame's plan is a plain scan, so iterative jobs can chain it
+    without their plans growing.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
