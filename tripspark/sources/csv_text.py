@@ -60,13 +60,19 @@ GREEN_TIMESTAMPS = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
 MAX_BROADCAST_FILES = 1_000_000
 
 
-def headers(lines: DataFrame, file_count: int | None = None) -> DataFrame:
-    """One row per file: ``file_name`` and its header's column names (``_header``).
+def headers(lines: DataFrame, file_count: int | None = None, columns: list[str] | None = None) -> DataFrame:
+    """One row per file: ``file_name``, its header's column names (``_header``) and, for each
+    of ``columns``, its 1-based position in that header (``_p0``, ``_p1``, ...; 0 when absent).
 
+    Positions depend only on the header, so they are found once per file, not once per line.
     Broadcast when the number of files is known (``file_count``) or counted to be at most
     ``MAX_BROADCAST_FILES``; otherwise joined by a shuffle.
     """
     head = lines.where(F.col("line_no") == 0).select("file_name", split_fields(strip_cr(F.col("line"))).alias("_header"))
+    head = head.select(
+        "file_name", "_header",
+        *[F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(columns or [])],
+    )
     if file_count is not None:
         return F.broadcast(head) if file_count <= MAX_BROADCAST_FILES else head
     return sized_broadcast(head, MAX_BROADCAST_FILES)
@@ -96,13 +102,13 @@ def parse_lines(lines: DataFrame, types: dict[str, str] = GREEN_CSV_TYPES, file_
     value columns NULL. Repeated lines are kept. ``file_count``, when the caller knows it, bounds
     the header table without counting it.
     """
-    data = spread(data_lines(lines)).join(headers(lines, file_count), "file_name", "inner")
     names = list(types)
-    # Stage 1: split once; find where each wanted column sits in this file's header.
+    data = spread(data_lines(lines)).join(headers(lines, file_count, names), "file_name", "inner")
+    # Stage 1: split once; the header side already knows where each wanted column sits.
     split = data.select(
         "file_name", "line_no", "line", "_header",
         raw_fields(F.col("_text")).alias("_fields"),
-        *[F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)],
+        *[f"_p{i}" for i in range(len(names))],
     )
     # Stage 2: the raw text of each wanted column (NULL for a missing column or a null token).
     raw = split.select(
