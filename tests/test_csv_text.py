@@ -59,7 +59,7 @@ def parse_value(text, kind):
         return None, False
 
 
-def reference_parse(lines: pd.DataFrame):
+def plain_python_parse(lines: pd.DataFrame):
     heads = {r.file_name: split_line(r.line.rstrip("\r")) for r in lines[lines.line_no == 0].itertuples()}
     out = []
     for r in lines[lines.line_no >= 1].itertuples():
@@ -98,7 +98,7 @@ def _norm(rows):
 def test_parse_matches_plain_python(spark, request, scale):
     f = request.getfixturevalue(scale)
     lines_pd = pd.read_parquet(f"{f}/green_csv_lines.parquet")
-    want = _norm(reference_parse(lines_pd))
+    want = _norm(plain_python_parse(lines_pd))
     got_df = csv_files.parse_green_csv_lines_query(spark, f)
     got = _norm([tuple(r) for r in got_df.collect()])
     assert len(got) == len(want)
