@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pandas as pd
 import pytest
 
 from tripspark.plans import csv_files
-from tripspark.sources.csv_text import GREEN_CSV_TYPES, infer_schema, number_rows, parse_lines
+from tripspark.sources.csv_text import GREEN_CSV_TYPES, number_rows, parse_lines
 from conftest import assert_same_rows
 
 NULLS = {"", "NA", "N/A", "NaN"}

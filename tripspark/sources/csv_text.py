@@ -13,7 +13,7 @@ text and an ``error`` naming the first bad column (or ``fields`` when the field
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripspark.functions.csv_fields import (
