@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripspark.plans import building_blocks as bb
 from tripspark.sources.csv_text import parse_lines
-from conftest import assert_same_rows
+from sql_check import assert_same_rows
 
 BLOCKS = [
     (bb.project_alias_query, bb.PROJECT_ALIAS_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripspark.plans import classic
-from conftest import assert_same_rows
+from sql_check import assert_same_rows
 
 # Hand-made trips covering band edges, period edges, NULLs and an unknown zone (99).
 EDGE_TRIPS = [

@@ -11,7 +11,7 @@ import pytest
 
 from tripspark.plans import csv_files
 from tripspark.sources.csv_text import GREEN_CSV_TYPES, number_rows, parse_lines
-from conftest import assert_same_rows
+from sql_check import assert_same_rows
 
 NULLS = {"", "NA", "N/A", "NaN"}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tripspark.plans import fleet_reports as fr
-from conftest import assert_same_rows
+from sql_check import assert_same_rows
 
 REPORTS = [
     (fr.distance_bands_by_month_query, fr.DISTANCE_BANDS_BY_MONTH_SQL),

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tripspark.plans import models
-from conftest import duck
+from sql_check import duck
 
 
 @pytest.fixture(scope="module")

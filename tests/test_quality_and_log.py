@@ -6,7 +6,7 @@ import pytest
 
 from tripspark.plans import data_quality as dq
 from tripspark.plans import file_log as fl
-from conftest import assert_same_rows
+from sql_check import assert_same_rows
 
 REPORTS = [
     (dq.stray_month_rows_query, dq.STRAY_MONTH_ROWS_SQL),

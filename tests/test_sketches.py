@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tripspark.plans import sketches
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 
 
 def exact_trips(folder):

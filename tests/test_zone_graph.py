@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tripspark.plans import zone_graph
-from conftest import assert_same_rows
+from sql_check import assert_same_rows
 
 
 def numpy_pagerank(edges: pd.DataFrame, d=0.85):
