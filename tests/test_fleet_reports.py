@@ -46,3 +46,24 @@ def test_reports_use_no_python_udf_or_cartesian(spark, folder):
     for query, _ in REPORTS:
         plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan, query.__name__
+
+
+def test_exact_percentiles_split_a_hot_group(spark):
+    from fractions import Fraction
+
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    # One group holds nearly all rows, with many distinct values spread over many partitions.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 50 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"),
+        ((F.col("id") * 7919) % 5003).alias("v"),
+    ).repartition(16)
+    got = {r.g: (r.n, r.p50, r.p90) for r in fr.exact_percentiles(
+        df, ["g"], "v", {"p50": Fraction(1, 2), "p90": Fraction(9, 10)}, "n").collect()}
+    ids = np.arange(20000)
+    for g, mask in (("hot", ids % 50 != 0), ("cold", ids % 50 == 0)):
+        values = np.sort((ids[mask] * 7919) % 5003)
+        n = len(values)
+        want = (n, values[-(-n // 2) - 1], values[-(-9 * n // 10) - 1])
+        assert got[g] == want

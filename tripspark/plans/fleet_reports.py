@@ -27,7 +27,11 @@ from tripspark.functions.trips import (
 )
 from tripspark.operators.ranking import arg_best, ordered, top_k_per_group
 from tripspark.sources.fleets import GREEN, fleet_trips, standard_trips, green_trips
-from tripspark.sources.tables import zone_lookup
+from tripspark.session import materialize, scratch_path
+from tripspark.sources.tables import sized_broadcast, zone_lookup
+
+# Largest (task, group) offsets table broadcast by the running counts.
+MAX_BROADCAST_TASK_GROUPS = 1_000_000
 
 # Both fleets projected onto common names, for the SQL oracles.
 TRIPS_CTE = """
@@ -266,6 +270,30 @@ FROM trips GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- duration percentiles
 
+def running_counts(counts: DataFrame, group_cols: list[str], value: str, count_col: str) -> DataFrame:
+    """Add ``_cum`` (rows of the group with a value up to this one) and ``_n`` (rows of the group).
+
+    A distributed prefix sum: rows are range-partitioned on (group, value), so even a group that
+    holds a third of all values spreads over many tasks; each task sums within itself, and a
+    small table of per-task totals gives every (task, group) the count of the tasks before it.
+    The partitioned rows are written to the shared folder first, so every pass sees the same
+    partitions.
+    """
+    ranged = counts.repartitionByRange(*group_cols, value).withColumn("_pid", F.spark_partition_id())
+    tagged = materialize(ranged, scratch_path(counts.sparkSession, "prefix-sums"))
+    local = Window.partitionBy("_pid", *group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_task = tagged.groupBy("_pid", *group_cols).agg(F.sum(count_col).alias("_task_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "_pid", *group_cols,
+        F.coalesce(F.sum("_task_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_task_total").over(Window.partitionBy(*group_cols)).alias("_n"),
+    )
+    with_local = tagged.withColumn("_local", F.sum(count_col).over(local))
+    joined = with_local.join(sized_broadcast(offsets, MAX_BROADCAST_TASK_GROUPS), ["_pid", *group_cols], "inner")
+    return joined.withColumn("_cum", F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: list[str],
@@ -276,13 +304,12 @@ def exact_percentiles(
     """Exact nearest-rank percentiles: the smallest value with at least ``p * n`` rows at or below it.
 
     Rows are first counted per (group, value) - a partial aggregate, so a hot group is reduced
-    on the map side to one row per distinct value - and a running count over those distinct
-    values finds each percentile. Comparisons use integers, so ``p * n`` never rounds.
+    on the map side to one row per distinct value - and a distributed running count over those
+    distinct values (:func:`running_counts`) finds each percentile. Comparisons use integers, so
+    ``p * n`` never rounds.
     """
     counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*group_cols)
-    cum = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(total))
+    cum = running_counts(counts, group_cols, value, "_c")
     aggs = [F.max("_n").alias(count_alias)]
     for name, p in percentiles.items():
         reached = F.col("_cum") * p.denominator >= F.col("_n") * p.numerator
