@@ -12,13 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripspark.llm.bloom import bits_of, word_of, words_for
 from tripspark.session import materialize, scratch_path
 
-BITS_PER_ROW = 16
-# Bounds the broadcast filter: at most this many 64-bit words, about 64 MB. A corpus too large for
-# it lets more rows through to the exact grouping and loses none.
-MAX_WORDS = 1 << 21
-
 
 def squeezed(text: Column) -> Column:
     """The text without blanks, tabs and line ends; null counts as empty."""
@@ -40,14 +36,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.char_length(F.coalesce(text_col, F.lit(""))).alias("length"),
     )
     prints = materialize(prints, scratch_path(spark, "fingerprints"))
-    words = 1
-    while words * 64 < min(prints.count() * BITS_PER_ROW, MAX_WORDS * 64):
-        words *= 2
+    words = words_for(prints.count())
 
     # Each row sets two bits of one 64-bit word.
     h = F.xxhash64("text_sha256")
-    first, second = F.shiftrightunsigned(h, 58), F.shiftrightunsigned(h, 52).bitwiseAND(63)
-    hashed = prints.withColumns({"word": F.pmod(h, F.lit(words)), "bits": F.array(first.cast("int"), second.cast("int"))})
+    hashed = prints.withColumns({"word": word_of(h, words), "bits": F.array(*bits_of(h))})
     one = F.expr("shiftleft(1L, bit)")
     shared = (
         hashed.select("word", F.explode(F.array_distinct("bits")).alias("bit"))

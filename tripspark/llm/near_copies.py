@@ -26,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripspark.llm.bands import forest_links, likely_clusters
+from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
 from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles
-from tripspark.llm.tiles import TILE_KEYS, forest, in_tiles
+from tripspark.llm.tiles import TILE_KEYS, in_tiles
 from tripspark.session import materialize, scratch_path
 
 SIMILARITY = 0.8
@@ -102,21 +104,6 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return read.mapInArrow(sketch, f"doc_id {dict(read.dtypes)['doc_id']}, same long, bands array<long>, code binary")
 
 
-def _links(ids: np.ndarray, adjacent: np.ndarray) -> pd.DataFrame:
-    root = forest(adjacent)
-    return pd.DataFrame({"a": ids[root], "b": ids})[root != np.arange(len(ids))]
-
-
-def likely_links(group: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the members whose signatures agree in most coordinates."""
-    group = group.sort_values("doc_id")
-    code = np.frombuffer(b"".join(group["code"]), np.uint8).reshape(len(group), -1)
-    near = np.empty((len(code), len(code)), bool)
-    for i, row in enumerate(code):
-        near[i] = np.count_nonzero(code == row, 1) >= LIKELY * COORDINATES
-    return _links(group["doc_id"].to_numpy(), near)
-
-
 def similar_links(group: pd.DataFrame) -> pd.DataFrame:
     """A spanning forest of the members whose texts have a weighted Jaccard similarity of ``SIMILARITY`` or more."""
     group = group.sort_values("doc_id")
@@ -135,7 +122,7 @@ def similar_links(group: pd.DataFrame) -> pd.DataFrame:
         block[owner[lo:hi], column[lo:hi] - first] = 1
         common += block @ block.T
     near = common >= SIMILARITY * (size[:, None] + size - common) - 1e-3
-    return _links(group["doc_id"].to_numpy(), near)
+    return forest_links(group["doc_id"].to_numpy(), near)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,18 +139,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     id_type = dict(sketched.dtypes)["doc_id"]
     same = sketched.groupBy("same").agg(F.min("doc_id").alias("first_id"))
     firsts = sketched.join(same.withColumnRenamed("first_id", "doc_id"), ["doc_id", "same"]).dropDuplicates(["doc_id"])
-    firsts = materialize(firsts.select("doc_id", "bands", "code"), f"{work}/firsts")
-
-    banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    meeting = banded.join(shared, "band").join(firsts.select("doc_id", "code"), "doc_id")
-    links = f"a {id_type}, b {id_type}"
-    likely = in_tiles(meeting, ["band"], "doc_id", TILE).groupBy("band", *TILE_KEYS).applyInPandas(likely_links, links)
-    clusters = materialize(components(likely.distinct()), f"{work}/clusters")
-
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(clusters, "node").dropDuplicates(["node"])
-    texts = texts.withColumnRenamed("node", "doc_id")
-    exact = in_tiles(texts, ["component"], "doc_id", TILE).groupBy("component", *TILE_KEYS).applyInPandas(similar_links, links)
+    firsts = materialize(firsts.select(F.col("doc_id").alias("id"), "bands", "code"), f"{work}/firsts")
+    clusters = likely_clusters(firsts, LIKELY, work)
+
+    texts = maybe_in(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), "node", clusters.select("node"))
+    texts = texts.join(clusters, "node").dropDuplicates(["node"]).withColumnRenamed("node", "doc_id")
+    exact = in_tiles(texts, ["component"], "doc_id", TILE).groupBy("component", *TILE_KEYS).applyInPandas(similar_links, f"a {id_type}, b {id_type}")
     classes = components(exact).withColumnRenamed("node", "first_id")
 
     known = sketched.select("doc_id", "same").join(same, "same").join(classes, "first_id", "left")

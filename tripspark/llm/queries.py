@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm import byte_pairs, exact_copies, mixture, near_copies, web_archives
+from tripspark.llm import byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, near_vectors, web_archives
 from tripspark.session import scratch_path
 from tripspark.sources.tables import read_table
 
@@ -43,3 +43,26 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near copies and whether it is the one that stays."""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def near_vector_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, how many others of its label are near it and the component they form."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that it or another document already has."""
+    return near_lines.without_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def held_out() -> Column:
+    """A quarter of the documents, by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    field = languages.train(docs.where(~held_out()))
+    named = docs.select("doc_id", held_out().alias("held_out"), languages.language(field, F.col("text")).alias("found"))
+    return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
