@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm import byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, near_vectors, web_archives
+from tripspark.llm import byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, near_vectors, personal_data, toxicity, web_archives
 from tripspark.session import scratch_path
 from tripspark.sources.tables import read_table
 
@@ -66,3 +66,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     field = languages.train(docs.where(~held_out()))
     named = docs.select("doc_id", held_out().alias("held_out"), languages.language(field, F.col("text")).alias("found"))
     return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+TOXIC_FROM = 0.3
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """A toxicity model learned from the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = read_table(spark, folder, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(toxicity_model(spark, docs, folder), F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data; the counts are of what the strict patterns find."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.expr(f"size(filter(strict, s -> s.kind = {i}))").cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)),
+        F.sha2(written(F.col("strict")), 256).alias("base_sha256"),
+        written(F.array_sort(F.concat("strict", "added"))).alias("spans"),
+    )
