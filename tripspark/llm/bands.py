@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
-from tripspark.llm.tiles import TILE_KEYS, forest, in_tiles
+from tripspark.llm.tiles import forest_links, in_tiles, tile_batches, tile_numbers
 from tripspark.session import materialize
 
 TILE = 1500
-
-
-def forest_links(ids: np.ndarray, adjacent: np.ndarray) -> pd.DataFrame:
-    """Links ``(a, b)`` that join the same items as a boolean matrix does, at most one per item."""
-    root = forest(adjacent)
-    return pd.DataFrame({"a": ids[root], "b": ids})[root != np.arange(len(ids))]
+ROWS_AT_ONCE = 30_000
 
 
 def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
@@ -30,18 +25,28 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     are most, are counted but never joined.
     """
     banded = items.select("id", F.explode("bands").alias("band"))
-    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), f"{work}/bands")
+    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/bands")
+    rows = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shared = shared.select("band")
     meeting = maybe_in(banded, "band", shared).join(shared, "band")
     meeting = meeting.join(items.select("id", "code"), "id")
 
-    def agreeing(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
-        code = np.frombuffer(b"".join(group["code"]), np.uint8).reshape(len(group), -1)
-        near = np.empty((len(code), len(code)), bool)
-        for i, row in enumerate(code):
-            near[i] = np.count_nonzero(code == row, 1) >= likely * code.shape[1]
-        return forest_links(group["id"].to_numpy(), near)
+    def agreeing(batch: pd.DataFrame) -> pd.DataFrame:
+        tile = tile_numbers(batch, ["band"])
+        order = np.argsort(tile, kind="stable")
+        tile = tile[order]
+        code = np.frombuffer(b"".join(batch["code"]), np.uint8).reshape(len(batch), -1)[order]
+        found = [(np.empty(0, np.int64),) * 2]
+        # All pairs of a tile, by their distance in the sorted rows.
+        first, apart = np.arange(len(tile)), 1
+        while len(first := first[first < len(tile) - apart]) and len(first := first[tile[first] == tile[first + apart]]):
+            for at in range(0, len(first), ROWS_AT_ONCE):
+                a = first[at : at + ROWS_AT_ONCE]
+                near = np.count_nonzero(code[a] == code[a + apart], 1) >= likely * code.shape[1]
+                found.append((a[near], a[near] + apart))
+            apart += 1
+        return forest_links(batch["id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
 
     kind = dict(items.dtypes)["id"]
-    links = in_tiles(meeting, ["band"], "id", TILE).groupBy("band", *TILE_KEYS).applyInPandas(agreeing, f"a {kind}, b {kind}")
+    links = tile_batches(in_tiles(meeting, ["band"], "id", TILE), ["band"], rows, ROWS_AT_ONCE).applyInPandas(agreeing, f"a {kind}, b {kind}")
     return materialize(components(links), f"{work}/clusters")

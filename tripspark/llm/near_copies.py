@@ -26,22 +26,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.llm.bands import forest_links, likely_clusters
+from tripspark.llm.bands import likely_clusters
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
-from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles
-from tripspark.llm.tiles import TILE_KEYS, in_tiles
+from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles, similar_pairs
+from tripspark.llm.tiles import forest_links, in_tiles, tile_batches, tile_numbers
 from tripspark.session import materialize, scratch_path
 
-SIMILARITY = 0.8
 # A pair at 0.8 shares none of 30 bands of 6 coordinates once in 9,000 cases.
 BANDS, ROWS = 30, 6
 COORDINATES = BANDS * ROWS
 # Signatures of a pair at 0.8 agree in at least this share of coordinates, but for one case in 3,000.
 LIKELY = 0.7
-TEXTS_AT_ONCE = 400
+TEXTS_AT_ONCE = 500
 TILE = 1500
-COLUMNS_AT_ONCE = 4096
 
 
 def signatures(owner: np.ndarray, unit: np.ndarray, n: int) -> np.ndarray:
@@ -104,25 +102,19 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return read.mapInArrow(sketch, f"doc_id {dict(read.dtypes)['doc_id']}, same long, bands array<long>, code binary")
 
 
-def similar_links(group: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the members whose texts have a weighted Jaccard similarity of ``SIMILARITY`` or more."""
-    group = group.sort_values("doc_id")
-    n = len(group)
-    owner, unit = shingles(group["text"].tolist())
-    size = np.bincount(owner, minlength=n)
-    _, column, count = np.unique(unit, return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((n, n), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
-        lo, hi = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
-        block = np.zeros((n, min(COLUMNS_AT_ONCE, int(column[-1]) + 1 - first)), np.float32)
-        block[owner[lo:hi], column[lo:hi] - first] = 1
-        common += block @ block.T
-    near = common >= SIMILARITY * (size[:, None] + size - common) - 1e-3
-    return forest_links(group["doc_id"].to_numpy(), near)
+def similar_links(batch: pd.DataFrame) -> pd.DataFrame:
+    """A spanning forest, in each tile, of texts with a weighted Jaccard similarity of 0.8 or more."""
+    tile = tile_numbers(batch, ["component"])
+    order = np.argsort(tile, kind="stable")
+    owner, unit = shingles(batch["text"].iloc[order].tolist())
+    ends = np.append(np.flatnonzero(np.diff(tile[order])) + 1, len(batch))
+    found, first = [(np.empty(0, np.int64),) * 2], 0
+    for end in ends.tolist():
+        lo, hi = np.searchsorted(owner, [first, end])
+        a, b = similar_pairs(owner[lo:hi] - first, unit[lo:hi], end - first)
+        found.append((a + first, b + first))
+        first = end
+    return forest_links(batch["doc_id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,7 +136,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     texts = maybe_in(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), "node", clusters.select("node"))
     texts = texts.join(clusters, "node").dropDuplicates(["node"]).withColumnRenamed("node", "doc_id")
-    exact = in_tiles(texts, ["component"], "doc_id", TILE).groupBy("component", *TILE_KEYS).applyInPandas(similar_links, f"a {id_type}, b {id_type}")
+    exact = tile_batches(in_tiles(texts, ["component"], "doc_id", TILE), ["component"], clusters.count(), TEXTS_AT_ONCE).applyInPandas(similar_links, f"a {id_type}, b {id_type}")
     classes = components(exact).withColumnRenamed("node", "first_id")
 
     known = sketched.select("doc_id", "same").join(same, "same").join(classes, "first_id", "left")

@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.llm.bands import TILE, forest_links, likely_clusters
+from tripspark.llm.bands import TILE, likely_clusters
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
-from tripspark.llm.shingles import GOLDEN, mixed_bits
-from tripspark.llm.tiles import TILE_KEYS, in_tiles
+from tripspark.llm.shingles import GOLDEN, distinct, mixed_bits, similar_pairs
+from tripspark.llm.tiles import forest_links, in_tiles, tile_batches, tile_numbers
 from tripspark.session import materialize, scratch_path
 
-SIMILARITY = 0.8
 CHARACTERS = 8
 # A pair at 0.8 shares none of 12 bands of 4 coordinates once in 550 cases.
 BANDS, ROWS = 12, 4
@@ -84,23 +83,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similar(group: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the lines with an exact Jaccard similarity of ``SIMILARITY`` or more."""
-    group = group.sort_values("id")
-    owner, item = character_shingles(group["line"].tolist())
-    items = [np.unique(x) for x in np.split(item, np.searchsorted(owner, np.arange(1, len(group))))]
-    size = np.array([len(x) for x in items])
-    everything, whose = np.concatenate(items), np.repeat(np.arange(len(items)), size)
-    order = np.argsort(everything, kind="stable")
-    everything, whose = everything[order], whose[order]
-    common = np.empty((len(items), len(items)), np.int32)
-    for i, own in enumerate(items):
-        lo, hi = np.searchsorted(everything, own), np.searchsorted(everything, own, "right")
-        count = hi - lo
-        at = np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())
-        common[i] = np.bincount(whose[at], minlength=len(items))
-    near = common >= SIMILARITY * (size[:, None] + size - common) - 1e-9
-    return forest_links(group["id"].to_numpy(), near)
+def _similar(batch: pd.DataFrame) -> pd.DataFrame:
+    """A spanning forest, in each tile, of lines with an exact Jaccard similarity of 0.8 or more."""
+    tile = tile_numbers(batch, ["component"])
+    order = np.argsort(tile, kind="stable")
+    owner, item = distinct(*character_shingles(batch["line"].iloc[order].tolist()))
+    ends = np.append(np.flatnonzero(np.diff(tile[order])) + 1, len(batch))
+    found, first = [(np.empty(0, np.int64),) * 2], 0
+    for end in ends.tolist():
+        lo, hi = np.searchsorted(owner, [first, end])
+        a, b = similar_pairs(owner[lo:hi] - first, item[lo:hi], end - first)
+        found.append((a + first, b + first))
+        first = end
+    return forest_links(batch["id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -127,7 +122,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     texts = maybe_in(lines.select(F.col("id").alias("node"), "line"), "node", clusters.select("node"))
     texts = texts.dropDuplicates(["node"]).join(clusters, "node").withColumnRenamed("node", "id")
-    exact = in_tiles(texts, ["component"], "id", TILE).groupBy("component", *TILE_KEYS).applyInPandas(_similar, "a long, b long")
+    exact = tile_batches(in_tiles(texts, ["component"], "id", TILE), ["component"], clusters.count(), LINES_AT_ONCE).applyInPandas(_similar, "a long, b long")
     fuzzy = materialize(components(exact), f"{work}/fuzzy").withColumnRenamed("node", "id")
 
     named = places.join(fuzzy, "id", "left").select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))

@@ -1,4 +1,4 @@
-"""Hashed five-word shingles of many texts at once, as numpy arrays."""
+"""Hashed shingles of many texts at once, as numpy arrays, and their Jaccard similarity."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 
 WORDS = 5
+SIMILARITY = 0.8
+COLUMNS_AT_ONCE = 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,3 +52,30 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         total[: len(flat) - k] += np.where(place[k:] >= k, mixed_bits(hashed[k:] + step), np.uint64(0))
     starts = place < np.maximum(length - WORDS + 1, 1)[owner]
     return numbered(owner[starts], total[starts])
+
+
+def distinct(owner: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner's items without repeats, sorted by owner."""
+    order = np.lexsort((item, owner))
+    owner, item = owner[order], item[order]
+    new = np.ones(len(item), bool)
+    new[1:] = (item[1:] != item[:-1]) | (owner[1:] != owner[:-1])
+    return owner[new], item[new]
+
+
+def similar_pairs(owner: np.ndarray, item: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``n`` sets, given as ``(owner, item)``, whose Jaccard similarity is ``SIMILARITY`` or more."""
+    size = np.bincount(owner, minlength=n)
+    _, column, count = np.unique(item, return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    width = int(column[-1]) + 1 if len(column) else 0
+    for at in range(0, width, COLUMNS_AT_ONCE):
+        lo, hi = np.searchsorted(column, [at, at + COLUMNS_AT_ONCE])
+        block = np.zeros((n, min(COLUMNS_AT_ONCE, width - at)), np.float32)
+        block[owner[lo:hi], column[lo:hi] - at] = 1
+        common += block @ block.T
+    return np.nonzero(np.triu(common >= SIMILARITY * (size[:, None] + size - common) - 1e-3, 1))

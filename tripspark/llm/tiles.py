@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 TILE_KEYS = ("tile_row", "tile_column")
@@ -23,13 +24,35 @@ def in_tiles(df: DataFrame, keys: list[str], id_col: str, size: int) -> DataFram
     return met.withColumns({"tile_row": F.least("part", "other"), "tile_column": F.greatest("part", "other")}).drop("parts", "other")
 
 
-def forest(adjacent: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, given as a boolean matrix, the first node reachable from it."""
-    label = np.arange(len(adjacent))
+def tile_batches(tiled: DataFrame, keys: list[str], rows: int, per_batch: int) -> GroupedData:
+    """Groups whole tiles into batches of about ``per_batch`` rows, for tables of many small groups.
+
+    ``rows`` is the number of rows to expect. Batches have a number in column ``batch``; use
+    ``tile_numbers`` to tell a batch's tiles apart.
+    """
+    batches = max(1, -(-rows // per_batch))
+    return tiled.withColumn("batch", F.pmod(F.xxhash64(*keys, *TILE_KEYS), F.lit(batches))).groupBy("batch")
+
+
+def tile_numbers(batch: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """A number per tile, for each row of a batch."""
+    return batch.groupby([*keys, *TILE_KEYS], sort=False).ngroup().to_numpy()
+
+
+def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the first node reachable over the links ``a`` to ``b``."""
+    label = np.arange(n)
     while True:
-        nearest = np.where(adjacent, label, len(label)).min(1, initial=len(label))
-        new = np.minimum(label, nearest)
+        new = label.copy()
+        np.minimum.at(new, a, label[b])
+        np.minimum.at(new, b, label[a])
         new = np.minimum(new, new[new])
         if (new == label).all():
             return label
         label = new
+
+
+def forest_links(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Links ``(a, b)`` between ids that join the same items as the given ones, at most one per item."""
+    root = forest(len(ids), a, b)
+    return pd.DataFrame({"a": ids[root], "b": ids})[root != np.arange(len(ids))]
