@@ -29,7 +29,7 @@ from tripspark.loads.history import (
     replace_months,
     rows_per_month,
 )
-from tripspark.session import scratch_path
+from tripspark.session import materialize, scratch_path
 from tripspark.sources.csv_text import GREEN_CSV_TYPES, parse_lines
 from tripspark.sources.monthly_files import list_month_files, read_lines
 from tripspark.sources.paths import remove_own_path
@@ -85,7 +85,7 @@ def load_month(
     paths = list_month_files(spark, source_folder, prefix, [month])[month]
     if not paths:
         raise LoadError(f"no file for {month} in {source_folder}")
-    parsed = parsed_csv(spark, paths)
+    parsed = materialize(parsed_csv(spark, paths), scratch_path(spark, f"parsed-{month}"))
     good, bad = month_outcomes(parsed).get(month, (0, 0))
     if bad:
         raise LoadError(f"{bad} line(s) of {month} do not parse; the table is unchanged")
@@ -152,13 +152,13 @@ def backfill_csv(
     months = months_in_range(first_month, last_month)
     files = list_month_files(spark, source_folder, prefix, months)
     present = [p for m in months for p in files[m]]
-    outcomes = month_outcomes(parsed_csv(spark, present)) if present else {}
+    parsed = materialize(parsed_csv(spark, present), scratch_path(spark, "parsed-months")) if present else None
+    outcomes = month_outcomes(parsed) if present else {}
     loaded = [m for m in months if files[m] and outcomes.get(m, (0, 0))[1] == 0]
     create_if_absent(spark, table_path, GREEN_HISTORY)
     if loaded:
-        good_paths = [p for m in loaded for p in files[m]]
         with_rows = {m for m in loaded if outcomes.get(m, (0, 0))[0] > 0}
-        replace_months(history_rows(parsed_csv(spark, good_paths)), table_path, loaded, with_rows, GREEN_HISTORY)
+        replace_months(history_rows(parsed.where(F.col(PARTITION).isin(loaded))), table_path, loaded, with_rows, GREEN_HISTORY)
     report = []
     for m in months:
         if not files[m]:
@@ -208,7 +208,8 @@ def backfill_parquet(
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        replace_months(rows, table_path, loaded, set(loaded), schema)
+        with_rows = {r[PARTITION] for r in rows.select(PARTITION).distinct().collect()}
+        replace_months(rows, table_path, loaded, with_rows, schema)
     counts = {r[PARTITION]: r.rows for r in rows_per_month(spark, table_path, schema, loaded).collect()} if loaded else {}
     report = [(m, counts.get(m, 0), "loaded") if files[m] else (m, None, "missing") for m in months]
     return _report(spark, report, "source_month string, rows_loaded bigint, status string")

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripspark.loads.monthly import history_rows, parsed_csv
+from tripspark.session import materialize, scratch_path
+from tripspark.sources.paths import remove_own_path
 
 # Declared schema of the zone lookup CSV.
 ZONES_CSV_SCHEMA = "LocationID bigint, Borough string, Zone string, service_zone string"
@@ -44,8 +48,11 @@ def read_lookup_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _write_table(df: DataFrame, path: str) -> int:
+    """Replaces a table; the rows are complete in a staging folder before the old ones go."""
     obs = Observation("refresh")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    staged = scratch_path(df.sparkSession, "refresh")
+    materialize(df.observe(obs, F.count(F.lit(1)).alias("rows")), staged).write.mode("overwrite").parquet(path)
+    remove_own_path(df.sparkSession, staged)
     return int(obs.get.get("rows", 0))
 
 
@@ -56,21 +63,27 @@ def refresh_tables(spark: SparkSession, mapping: dict[str, Source], warehouse: s
     other tables still load.
     """
     trip_tables = {t: s for t, s in mapping.items() if s.kind == "trips"}
-    # One scan validates every trip file; only tables whose file fully parses are replaced.
+    # All trip files are parsed once; only tables whose file fully parses are replaced.
+    parsed = None
     bad_files: set[str] = set()
     if trip_tables:
         paths = [s.path for s in trip_tables.values()]
-        errors = parsed_csv(spark, paths).where(F.col("error").isNotNull()).select("file_name").distinct()
+        parsed = materialize(parsed_csv(spark, paths), scratch_path(spark, "parsed-files"))
+        errors = parsed.where(F.col("error").isNotNull()).select("file_name").distinct()
         bad_files = {r.file_name for r in errors.collect()}
     report = []
     for table, source in mapping.items():
         path = f"{warehouse.rstrip('/')}/{table}"
+        file_name = source.path.rstrip("/").rsplit("/", 1)[-1]
         if source.kind == "lookup":
-            rows = _write_table(read_lookup_csv(spark, source.path, source.schema or ZONES_CSV_SCHEMA), path)
-            report.append((table, rows, "loaded"))
-        elif source.path.rstrip("/").rsplit("/", 1)[-1] in bad_files:
+            try:
+                rows = _write_table(read_lookup_csv(spark, source.path, source.schema or ZONES_CSV_SCHEMA), path)
+                report.append((table, rows, "loaded"))
+            except (PySparkException, Py4JJavaError):  # unreadable or malformed; the other tables go on
+                report.append((table, None, "failed"))
+        elif file_name in bad_files:
             report.append((table, None, "failed"))
         else:
-            rows = _write_table(history_rows(parsed_csv(spark, [source.path])).drop("source_month"), path)
+            rows = _write_table(history_rows(parsed.where(F.col("file_name") == file_name)).drop("source_month"), path)
             report.append((table, rows, "loaded"))
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, status string")

@@ -47,7 +47,7 @@ def pagerank(
     tolerance = relative_error * (1 - damping) / n * (1 - damping) / damping
     work = scratch_path(edges.sparkSession, "pagerank")
     for i in range(max_iterations):
-        flow = transitions.join(F.broadcast(rank.select(F.col("node").alias("src"), "rank")), "src").groupBy("dst").agg(
+        flow = transitions.join(rank.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in")
         )
         nxt = rank.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
@@ -67,6 +67,8 @@ def pagerank(
         dangling = metrics["dangling"]
         if metrics["change"] is not None and metrics["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iterations} iterations")
     return rank.select("node", "rank")
 
 
@@ -92,4 +94,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
         labels = nxt.drop("_old")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"components have not settled after {max_iterations} rounds")
     return labels.withColumnRenamed("label", "component")

@@ -55,44 +55,3 @@ def arg_best(
     fields = [k.alias(f"_k{i}") for i, k in enumerate(keys)] + [c.alias(n) for n, c in payload.items()]
     best = df.groupBy(*group_cols).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(*group_cols, *[F.col(f"_best.{n}").alias(n) for n in payload])
-
-
-def winning_group_by_max(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    nulls: str = "first",
-    value_alias: str | None = None,
-) -> DataFrame:
-    """The one group whose ``max(value)`` ranks first (descending), ties to the smaller key.
-
-    Equivalent to ``rows.groupBy(key).agg(max(value)).orderBy(max desc, key).limit(1)``, but
-    without shuffling every row when keys are nearly unique:
-
-    * the greatest value among rows belongs to the winning group among groups with a value, so a
-      row-level top-1 (``TakeOrderedAndProject``: a per-partition top-1 and a tiny merge) finds it;
-    * a group whose values are all NULL wins when NULLs rank first; only keys that have a NULL
-      row can be such groups, and those are found with a semi and an anti join against the
-      (broadcast, size-checked) set of such keys.
-    """
-    out_value = value_alias or value
-    best_row = (
-        rows.where(F.col(value).isNotNull())
-        .orderBy(F.col(value).desc(), F.col(key).asc())
-        .limit(1)
-        .select(F.col(key), F.col(value).alias(out_value))
-    )
-    # Groups whose every value is NULL: only meaningful when such a group can win or must be
-    # reported as the sole group.
-    null_keys = rows.where(F.col(value).isNull()).select(key).distinct()
-    checked = sized_broadcast(null_keys, MAX_NULL_KEYS)
-    covered = rows.where(F.col(value).isNotNull()).select(key).join(checked, key, "left_semi")
-    all_null = (
-        null_keys.join(covered.distinct(), key, "left_anti")
-        .orderBy(F.col(key).asc())
-        .limit(1)
-        .select(F.col(key), F.lit(None).cast(rows.schema[value].dataType).alias(out_value))
-    )
-    null_rank = 0 if nulls == "first" else 2
-    candidates = best_row.withColumn("_r", F.lit(1)).unionByName(all_null.withColumn("_r", F.lit(null_rank)))
-    return candidates.orderBy(F.col("_r").asc(), F.col(key).asc()).limit(1).drop("_r")

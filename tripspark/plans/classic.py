@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripspark.functions.trips import cents_sum, distance_band_counts, month_start, next_month, ts_literal
 from tripspark.operators.lookup import resolve_single, single_id
-from tripspark.operators.ranking import ordered, winning_group_by_max
+from tripspark.operators.ranking import ordered
 from tripspark.sources.fleets import GREEN, green_trips
 from tripspark.sources.tables import sized_broadcast, zones
 
@@ -84,13 +84,9 @@ def longest_trip(
     maximum descending (NULL first unless ``nulls='last'``), ties to the earlier key. Returns
     ``date, max_distance_trip``; no row for an empty input.
     """
-    if grain == "timestamp":
-        # Pickup times are nearly unique, so avoid shuffling every row into a grouping.
-        rows = trips.select(F.col(pickup).alias("date"), F.col("trip_distance"))
-        return winning_group_by_max(rows, "date", "trip_distance", nulls=nulls, value_alias="max_distance_trip")
-    # Few days: a partial aggregate shrinks each partition to one row per day before the shuffle.
-    per_day = trips.groupBy(F.col(pickup).cast("date").alias("date")).agg(F.max("trip_distance").alias("max_distance_trip"))
-    return per_day.orderBy(ordered(F.col("max_distance_trip"), True, nulls), F.col("date").asc()).limit(1)
+    key = F.col(pickup) if grain == "timestamp" else F.col(pickup).cast("date")
+    longest = trips.groupBy(key.alias("date")).agg(F.max("trip_distance").alias("max_distance_trip"))
+    return longest.orderBy(ordered(F.col("max_distance_trip"), True, nulls), F.col("date").asc()).limit(1)
 
 
 def longest_trip_query(spark: SparkSession, folder: str) -> DataFrame:

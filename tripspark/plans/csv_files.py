@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.session import scratch_path
+from tripspark.session import materialize, scratch_path
 from tripspark.sources.csv_text import infer_schema, number_rows, parse_lines, parsed_columns
 from tripspark.sources.tables import read_table
 
@@ -21,15 +21,19 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_parsed(parsed: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Write good rows to a typed table and error lines, with their raw text, to a quarantine
-    table; both partitioned by ``source_month``. One scan of the input feeds both writes."""
-    parsed = parsed.persist()
-    try:
-        good = parsed.where(F.col("error").isNull()).drop("error", "line")
-        good.write.mode("overwrite").partitionBy("source_month").parquet(typed_path)
-        bad = parsed.where(F.col("error").isNotNull()).select("file_name", "line_no", "source_month", "error", "line")
-        bad.write.mode("overwrite").partitionBy("source_month").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    table; both partitioned by ``source_month``. The lines are parsed once, into the shared folder."""
+    parsed = materialize(parsed, scratch_path(parsed.sparkSession, "parsed-lines"))
+    good, bad = typed_rows(parsed), quarantined(parsed)
+    good.write.mode("overwrite").partitionBy("source_month").parquet(typed_path)
+    bad.write.mode("overwrite").partitionBy("source_month").parquet(quarantine_path)
+
+
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("error").isNull()).drop("error", "line")
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("error").isNotNull()).select("file_name", "line_no", "source_month", "error", "line")
 
 
 def parse_green_csv_lines_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +42,9 @@ def parse_green_csv_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "parsed")
     typed_path, quarantine_path = f"{base}/typed", f"{base}/quarantine"
     store_parsed(parsed, typed_path, quarantine_path)
-    typed = spark.read.parquet(typed_path).withColumn("error", F.lit(None).cast("string"))
-    bad = spark.read.parquet(quarantine_path).drop("line")
+    # With given schemas, a table without rows reads as empty.
+    typed = spark.read.schema(typed_rows(parsed).schema).parquet(typed_path).withColumn("error", F.lit(None).cast("string"))
+    bad = spark.read.schema(quarantined(parsed).schema).parquet(quarantine_path).drop("line")
     return typed.unionByName(bad, allowMissingColumns=True).select(*parsed_columns())
 
 

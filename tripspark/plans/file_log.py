@@ -106,10 +106,13 @@ def arrival_lag_report(log: DataFrame) -> DataFrame:
     month_idx = F.year(F.to_date(F.concat(F.col("source_month"), F.lit("-01")))) * 12 + F.month(
         F.to_date(F.concat(F.col("source_month"), F.lit("-01")))
     )
+    # The window runs over one row per fleet and month, however many files a month has.
     later = Window.partitionBy("fleet").orderBy("_idx").rangeBetween(1, Window.unboundedFollowing)
     with_idx = first.withColumn("_idx", month_idx)
-    earliest_later = F.min("first_arrived_at").over(later)
-    return with_idx.select(
+    months = with_idx.groupBy("fleet", "_idx").agg(F.min("first_arrived_at").alias("_first"))
+    months = months.select("fleet", "_idx", F.min("_first").over(later).alias("_later"))
+    earliest_later = F.col("_later")
+    return with_idx.join(months, ["fleet", "_idx"], "left").select(
         "file_name", "fleet", "source_month", "first_arrived_at",
         lag_days.cast("bigint").alias("lag_days"),
         F.coalesce(earliest_later < F.col("first_arrived_at"), F.lit(False)).alias("out_of_order"),

@@ -161,7 +161,7 @@ def _weekday_hours(first: str, last: str) -> list[tuple[int, int, int]]:
     return [(wd, h, n) for wd, n in counts.items() for h in range(24)]
 
 
-def zone_hour_demand_forecast(trips: DataFrame, train=("2024-03", "2024-05"), target=TEST_MONTH) -> DataFrame:
+def zone_hour_demand_forecast(trips: DataFrame, train=("2024-01", "2024-05"), target=TEST_MONTH) -> DataFrame:
     """Expected pickups per location, ISO weekday and hour of ``target``, from the ``train`` months.
 
     The forecast is the mean pickups in that weekday-hour over the training months; ``actual``

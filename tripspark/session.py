@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    dir); without either, one on Hadoop's default file system."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; tripspark needs a shared folder for its "
-            "intermediate tables and streaming checkpoints"
-        )
-    return root.rstrip("/")
+    return (root or default_root(spark)).rstrip("/")
+
+
+def default_root(spark: SparkSession) -> str:
+    """A folder on Hadoop's default file system, which all executors of a cluster share."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hadoop.FileSystem.get(conf).makeQualified(hadoop.Path(conf.get("hadoop.tmp.dir"), "tripspark")).toString()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

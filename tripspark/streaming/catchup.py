@@ -20,7 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tripspark.loads.history import PARTITION, YELLOW_HISTORY, conform, history_schema
 from tripspark.sources.csv_text import GREEN_CSV_TYPES, parse_lines
-from tripspark.streaming.sinks import run_available
+from tripspark.sources.paths import remove_own_path
+from tripspark.streaming.sinks import FILE_MEMORY, run_available
 
 MONTH_IN_NAME = r"_(\d{4}-\d{2})_"
 
@@ -43,7 +44,7 @@ def catchup_parquet(
     files_per_batch: int = 64,
 ) -> None:
     """Append every not-yet-seen Parquet file of ``source`` to the history table at ``target``."""
-    stream = spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(file_schema).options(**FILE_MEMORY).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     rows = conform(tag_file(stream), table_schema)
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", target).partitionBy(PARTITION)
     run_available(writer, checkpoint)
@@ -58,12 +59,15 @@ def rows_per_file(spark: SparkSession, target: str) -> DataFrame:
 # --------------------------------------------------------------------------- CSV
 
 def _number_batch_lines(batch: DataFrame) -> DataFrame:
-    """Line numbers of the batch's lines per file, from split offsets (see ``read_lines``)."""
-    raw = batch.withColumn("_mid", F.monotonically_increasing_id())
-    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    """Line numbers of a staged batch per file, from its splits' offsets (see ``read_lines``).
+
+    ``_mid`` was given while the files themselves were read, so it runs on within each split however
+    the staged copy is read.
+    """
+    splits = batch.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = raw.join(F.broadcast(offsets), ["_path", "_start"], "inner")
+    numbered = batch.join(offsets, ["_path", "_start"], "inner")
     return numbered.select("file_name", (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("line_no"), "line")
 
 
@@ -78,7 +82,7 @@ def catchup_csv(
 ) -> None:
     """Load every not-yet-seen CSV file of ``source``: good rows to ``target``, bad lines to
     ``quarantine``; both partitioned by ``source_month`` and the micro-batch that wrote them."""
-    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
+    stream = spark.readStream.options(**FILE_MEMORY).option("maxFilesPerTrigger", files_per_batch).text(source)
     lines = stream.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
@@ -90,7 +94,8 @@ def catchup_csv(
         # The micro-batch is read once into the shared checkpoint folder so that numbering and
         # both writes see the same rows.
         staged = f"{checkpoint}/staged/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
+        batch.withColumn("_mid", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staged)
+        spark.read.parquet(staged).select("file_name").distinct().write.mode("overwrite").parquet(f"{checkpoint}/files/batch_id={batch_id}")
         parsed = parse_lines(_number_batch_lines(spark.read.parquet(staged)), types).withColumn("load_batch", F.lit(batch_id))
         good = parsed.where(F.col("error").isNull()).select(F.col("file_name").alias("source_file"), *types, PARTITION, "load_batch")
         bad = parsed.where(F.col("error").isNotNull()).select("file_name", "line_no", "error", "line", PARTITION, "load_batch")
@@ -101,13 +106,14 @@ def catchup_csv(
                 .partitionBy(PARTITION, "load_batch")
                 .parquet(path)
             )
+        remove_own_path(spark, staged)
 
     run_available(lines.writeStream.foreachBatch(load_batch), checkpoint + "/stream")
 
 
 def files_read(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Names of all files the CSV catch-up has read, header-only files included."""
-    return spark.read.parquet(f"{checkpoint}/staged").select("file_name").distinct()
+    return spark.read.parquet(f"{checkpoint}/files").select("file_name").distinct()
 
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, error string, line string, source_month string, load_batch bigint"

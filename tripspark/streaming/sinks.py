@@ -14,6 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file stream forgets files older than the newest one by more than its maxFileAge, a week unless
+# set: it would load a republished file again and skip a late one. Monthly files lie further apart.
+FILE_MEMORY = {"maxFileAge": "36500d"}
+
 
 def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch idempotently to a batch log."""

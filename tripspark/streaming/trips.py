@@ -14,13 +14,11 @@ are not read again and state is restored.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripspark.streaming.sinks import batch_log_writer, latest_per_key, run_available
+from tripspark.streaming.sinks import FILE_MEMORY, batch_log_writer, latest_per_key, run_available
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -35,7 +33,7 @@ FILES_PER_BATCH = 64
 def trip_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """New Parquet files of ``folder`` as a stream (at most ``files_per_batch`` per micro-batch),
     with ``source_file`` naming the file each row came from."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    stream = spark.readStream.schema(schema).options(**FILE_MEMORY).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
     return stream.select(F.col("_metadata.file_name").alias("source_file"), *schema.fieldNames())
 
 
@@ -115,6 +113,10 @@ def row_digest(df: DataFrame) -> F.Column:
         c = F.col(field.name)
         if field.dataType.typeName() in ("double", "float"):
             c = c + F.lit(0.0)
+        elif field.dataType.typeName() == "timestamp":
+            c = F.unix_micros(c)
+        elif field.dataType.typeName() == "timestamp_ntz":
+            c = c.cast("string")  # JSON would cut the microseconds
         canon.append(c.alias(field.name))
     return F.sha2(F.to_json(F.struct(*canon)), 256)
 
@@ -126,7 +128,3 @@ def dedupe_stream(spark: SparkSession, source: str, schema: StructType, out: str
     distinct = keyed.dropDuplicates(["_digest"]).drop("_digest")
     run_available(distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
