@@ -117,10 +117,8 @@ def _linked(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
     a, b = np.concatenate(left), np.concatenate(right)
     copies = group["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(group)) + np.bincount(b, copies[a], len(group))
-    adjacent = np.zeros((len(group),) * 2, bool)
-    adjacent[a, b] = adjacent[b, a] = True
     reps = group["rep"].to_numpy()
-    return pd.DataFrame({"rep": reps, "n": links.astype(np.int64), "root": reps[forest(adjacent)]})[links > 0]
+    return pd.DataFrame({"rep": reps, "n": links.astype(np.int64), "root": reps[forest(len(group), a, b)]})[links > 0]
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:

@@ -49,7 +49,7 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     total = mixed_bits(hashed)
     for k, step in enumerate(np.arange(1, WORDS, dtype=np.uint64) * GOLDEN, 1):
         # A word k places on belongs to the same text if its own place is at least k.
-        total[: len(flat) - k] += np.where(place[k:] >= k, mixed_bits(hashed[k:] + step), np.uint64(0))
+        total[: max(len(flat) - k, 0)] += np.where(place[k:] >= k, mixed_bits(hashed[k:] + step), np.uint64(0))
     starts = place < np.maximum(length - WORDS + 1, 1)[owner]
     return numbered(owner[starts], total[starts])
 

@@ -191,7 +191,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     # The sample has more toxic texts than the corpus; weights restore their share.
     matched = sample.select("toxic", array_to_vector(pattern_weights(lexicon, F.col("text"))).alias("features"), F.when(F.col("toxic") == 1, max(1.0, counts[1] / SAMPLE)).otherwise(max(1.0, counts[0] / SAMPLE)).alias("weight"))
     fitted = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=0.001, standardization=False).fit(matched)
-    return Model(lexicon, fitted.coefficients.tolist(), fitted.intercept)
+    return Model(lexicon, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
 def pattern_weights(lexicon: Lexicon, text: Column) -> Column:
