@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
-from tripspark.llm.tiles import forest_links, in_tiles, tile_batches, tile_numbers
+from tripspark.llm.tiles import forest_links, in_tiles, rows_in_tiles, tile_batches, tile_numbers
 from tripspark.session import materialize
 
 TILE = 1500
@@ -26,9 +26,7 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     """
     banded = items.select("id", F.explode("bands").alias("band"))
     shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/bands")
-    rows = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shared = shared.select("band")
-    meeting = maybe_in(banded, "band", shared).join(shared, "band")
+    meeting = in_tiles(maybe_in(banded, "band", shared).join(shared, "band"), "id", TILE)
     meeting = meeting.join(items.select("id", "code"), "id")
 
     def agreeing(batch: pd.DataFrame) -> pd.DataFrame:
@@ -48,5 +46,5 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
         return forest_links(batch["id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
 
     kind = dict(items.dtypes)["id"]
-    links = tile_batches(in_tiles(meeting, ["band"], "id", TILE), ["band"], rows, ROWS_AT_ONCE).applyInPandas(agreeing, f"a {kind}, b {kind}")
+    links = tile_batches(meeting, ["band"], rows_in_tiles(shared, TILE), ROWS_AT_ONCE).applyInPandas(agreeing, f"a {kind}, b {kind}")
     return materialize(components(links), f"{work}/clusters")

@@ -30,7 +30,7 @@ from tripspark.llm.bands import likely_clusters
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
 from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles, similar_pairs
-from tripspark.llm.tiles import forest_links, in_tiles, tile_batches, tile_numbers
+from tripspark.llm.tiles import cluster_tiles, forest_links, tile_batches, tile_numbers
 from tripspark.session import materialize, scratch_path
 
 # A pair at 0.8 shares none of 30 bands of 6 coordinates once in 9,000 cases.
@@ -135,8 +135,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     clusters = likely_clusters(firsts, LIKELY, work)
 
     texts = maybe_in(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), "node", clusters.select("node"))
-    texts = texts.join(clusters, "node").dropDuplicates(["node"]).withColumnRenamed("node", "doc_id")
-    exact = tile_batches(in_tiles(texts, ["component"], "doc_id", TILE), ["component"], clusters.count(), TEXTS_AT_ONCE).applyInPandas(similar_links, f"a {id_type}, b {id_type}")
+    tiles, rows = cluster_tiles(clusters, TILE)
+    tiled = texts.dropDuplicates(["node"]).join(tiles, "node").withColumnRenamed("node", "doc_id")
+    exact = tile_batches(tiled, ["component"], rows, TEXTS_AT_ONCE).applyInPandas(similar_links, f"a {id_type}, b {id_type}")
     classes = components(exact).withColumnRenamed("node", "first_id")
 
     known = sketched.select("doc_id", "same").join(same, "same").join(classes, "first_id", "left")

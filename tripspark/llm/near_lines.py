@@ -20,7 +20,7 @@ from tripspark.llm.bands import TILE, likely_clusters
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
 from tripspark.llm.shingles import GOLDEN, distinct, mixed_bits, similar_pairs
-from tripspark.llm.tiles import forest_links, in_tiles, tile_batches, tile_numbers
+from tripspark.llm.tiles import cluster_tiles, forest_links, tile_batches, tile_numbers
 from tripspark.session import materialize, scratch_path
 
 CHARACTERS = 8
@@ -100,8 +100,9 @@ def _similar(batch: pd.DataFrame) -> pd.DataFrame:
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, line_no, line, id)`` for each line that is not blank; ``id`` is a hash of the trimmed line."""
-    split = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    trimmed = split.withColumn("line", F.trim(F.regexp_replace("line", r"[\x09-\x0D]", " ")))
+    blanks = F.regexp_replace(text_col, r"[\x09\x0B-\x0D]", " ")
+    split = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(blanks, "\n")).alias("line_no", "line"))
+    trimmed = split.withColumn("line", F.trim("line"))
     return trimmed.where("line != ''").withColumn("id", F.xxhash64("line"))
 
 
@@ -121,8 +122,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     clusters = likely_clusters(items, LIKELY, work)
 
     texts = maybe_in(lines.select(F.col("id").alias("node"), "line"), "node", clusters.select("node"))
-    texts = texts.dropDuplicates(["node"]).join(clusters, "node").withColumnRenamed("node", "id")
-    exact = tile_batches(in_tiles(texts, ["component"], "id", TILE), ["component"], clusters.count(), LINES_AT_ONCE).applyInPandas(_similar, "a long, b long")
+    tiles, rows = cluster_tiles(clusters, TILE)
+    tiled = texts.dropDuplicates(["node"]).join(tiles, "node").withColumnRenamed("node", "id")
+    exact = tile_batches(tiled, ["component"], rows, LINES_AT_ONCE).applyInPandas(_similar, "a long, b long")
     fuzzy = materialize(components(exact), f"{work}/fuzzy").withColumnRenamed("node", "id")
 
     named = places.join(fuzzy, "id", "left").select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))

@@ -152,7 +152,10 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     )
     dealt = materialize(dealt, f"{work}/cells")
     keys = ["label", "block", "cell"]
-    found = in_tiles(dealt, keys, "rep", TILE).groupBy(*keys, *TILE_KEYS).applyInPandas(lambda group: _linked(group, cosine), f"rep {types['rep']}, n long, root {types['rep']}")
+    # Only cells of more than one tile are looked up, so that vectors need not shuffle for it.
+    large = dealt.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > TILE)
+    sized = dealt.join(large, keys, "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    found = in_tiles(sized, "rep", TILE).groupBy(*keys, *TILE_KEYS).applyInPandas(lambda group: _linked(group, cosine), f"rep {types['rep']}, n long, root {types['rep']}")
     found = materialize(found, f"{work}/links")
     counts = found.groupBy("rep").agg(F.sum("n").alias("n"))
     reached = components(found.select(F.col("root").alias("a"), F.col("rep").alias("b"))).withColumnRenamed("node", "rep")

@@ -4,24 +4,39 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 TILE_KEYS = ("tile_row", "tile_column")
 
 
-def in_tiles(df: DataFrame, keys: list[str], id_col: str, size: int) -> DataFrame:
-    """Adds ``part``, ``tile_row`` and ``tile_column``; group by ``keys`` and ``TILE_KEYS`` to compare members.
+def in_tiles(df: DataFrame, id_col: str, size: int) -> DataFrame:
+    """Adds ``part``, ``tile_row`` and ``tile_column``; group by the keys and ``TILE_KEYS`` to compare members.
 
+    Column ``n`` of ``df`` has the number of rows in the row's group and is dropped.
     A group of up to ``size`` rows is one tile. A larger one is dealt into parts by ``id_col``, and
     every two parts meet in one tile (of about ``2 * size`` rows at most), as does each part with
     itself. So no task holds a whole large group and every pair of rows meets in exactly one tile.
     """
-    parts = df.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("parts")).where("parts > 1")
-    dealt = df.join(parts, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(id_col), F.col("parts")))
+    dealt = df.withColumn("parts", parts_of("n", size)).withColumn("part", F.pmod(F.xxhash64(id_col), F.col("parts")))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return met.withColumns({"tile_row": F.least("part", "other"), "tile_column": F.greatest("part", "other")}).drop("parts", "other")
+    return met.withColumns({"tile_row": F.least("part", "other"), "tile_column": F.greatest("part", "other")}).drop("n", "parts", "other")
+
+
+def parts_of(n: str, size: int) -> Column:
+    """How many parts a group of ``n`` rows is dealt into, which is also the number of tiles each of its rows is in."""
+    return F.ceil(F.col(n) / size)
+
+
+def rows_in_tiles(groups: DataFrame, size: int) -> int:
+    """The number of rows that ``in_tiles`` makes of ``groups``, a table with one row and size ``n`` per group."""
+    return groups.agg(F.coalesce(F.sum(F.col("n") * parts_of("n", size)), F.lit(0))).first()[0]
+
+
+def cluster_tiles(clusters: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The members ``(node, component)`` of stored clusters in tiles, and how many rows that makes."""
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    return in_tiles(clusters.join(sizes, "component"), "node", size), rows_in_tiles(sizes, size)
 
 
 def tile_batches(tiled: DataFrame, keys: list[str], rows: int, per_batch: int) -> GroupedData:
