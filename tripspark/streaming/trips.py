@@ -8,7 +8,7 @@ are not read again and state is restored.
                                  old window (no watermark)
 * :func:`running_zone_revenue` - running trips and revenue per pickup location
 * :func:`late_rows_watermark`  - 15-minute windows finalised behind a one-hour watermark;
-                                 rows later than that are dropped
+                                 rows later than that are dropped, impossible ones kept apart
 * :func:`dedupe_stream`        - each distinct row once, however far apart its copies arrive
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripspark.sources.monthly_files import MONTH_IN_NAME
 from tripspark.streaming.sinks import FILE_MEMORY, batch_log_writer, latest_per_key, run_available
 
 PICKUP = "tpep_pickup_datetime"
@@ -82,10 +83,18 @@ def late_rows_watermark(
     delay: str = "1 hour",
 ) -> DataFrame:
     """Pickups per location and ``window``, each window emitted once when the watermark
-    (latest pickup seen minus ``delay``) passes its end; rows behind the watermark are dropped."""
+    (latest pickup seen minus ``delay``) passes its end; rows behind the watermark are dropped.
+
+    A pickup after the month in its file's name cannot be right. Such rows would push the watermark
+    past trips still to come, so they are kept apart, in ``<out>-ahead``, and never move it.
+    """
+    after_month = F.add_months(F.to_date(F.regexp_extract("source_file", MONTH_IN_NAME, 1), "yyyy-MM"), 1).cast("timestamp_ntz")
+    ahead = F.coalesce(F.col(PICKUP) >= after_month, F.lit(False))
+    apart = trip_stream(spark, source, schema).where(ahead)
+    run_available(apart.writeStream.outputMode("append").format("parquet").option("path", f"{out}-ahead"), f"{checkpoint}-ahead")
     # Watermarks need an instant: read the wall clock as UTC, and turn window bounds back into
     # wall-clock values, so no session time zone can shift a row across a window edge.
-    stream = trip_stream(spark, source, schema).withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(PICKUP))))
+    stream = trip_stream(spark, source, schema).where(~ahead).withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(PICKUP))))
     stream = stream.withWatermark("_event", delay)
     counts = stream.groupBy(F.window("_event", window).alias("w"), F.col("PULocationID").cast("bigint").alias("PULocationID")).agg(
         F.count(F.lit(1)).alias("trips")
