@@ -49,3 +49,11 @@ def test_parse_timestamps_keep_wall_clock(spark, folder):
     assert dict(got.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
     good = parse_lines(spark.read.parquet(f"{folder}/green_csv_lines.parquet")).where(F.col("error").isNull())
     assert got.count() == good.count()
+
+
+def test_insert_goes_by_position(spark, tmp_path):
+    staging, table = f"{tmp_path}/staging", f"{tmp_path}/table"
+    schema = spark.createDataFrame([], "pickup int, dropoff int, source_month string").schema
+    spark.createDataFrame([(1, 2, "2020-01")] * 2, "dropoff int, pickup int, source_month string").write.parquet(staging)
+    assert bb.insert_select(spark, staging, table, schema) == 2
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(table).collect()] == [(1, 2, "2020-01")] * 2

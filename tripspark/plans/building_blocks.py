@@ -252,11 +252,16 @@ def _history_rows(spark: SparkSession, folder: str) -> DataFrame:
     return t.withColumn(PARTITION, F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1))
 
 
-def insert_select(spark: SparkSession, source: str, target: str, schema) -> None:
-    """Copy a table into another by column position, keeping duplicates, as ``INSERT ... SELECT *``."""
-    src = read_history(spark, source, schema)
-    renamed = src.toDF(*schema.fieldNames())
-    renamed.write.mode("append").partitionBy(PARTITION).parquet(target)
+def insert_select(spark: SparkSession, source: str, target: str, schema) -> int:
+    """Copy a table into another by column position, keeping duplicates, as ``INSERT ... SELECT *``.
+
+    The source's nth column fills the target's nth, whatever their names. Another number of columns
+    is an error. Returns the rows written.
+    """
+    staged = spark.read.parquet(source)
+    if len(staged.columns) != len(schema):
+        raise ValueError(f"{source} has {len(staged.columns)} columns, {target} has {len(schema)}")
+    return append_rows(staged.toDF(*schema.fieldNames()), target, schema)
 
 
 def table_operations_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +275,7 @@ def table_operations_query(spark: SparkSession, folder: str) -> DataFrame:
     create_if_absent(spark, table, GREEN_HISTORY)
     replace_months(rows, table, months, set(months), GREEN_HISTORY)
     append_rows(rows, table, GREEN_HISTORY)
-    rows.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    rows.select(*GREEN_HISTORY.fieldNames()).write.parquet(staging)
     insert_select(spark, staging, table, GREEN_HISTORY)
     remove_own_path(spark, staging)
     if path_exists(spark, staging):

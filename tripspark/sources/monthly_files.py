@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripspark.sources.paths import path_exists
 
 MONTH_IN_NAME = r"_(\d{4}-\d{2})_"
 # Upper bound on the number of input splits whose line counts are broadcast back.
@@ -30,7 +31,9 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     """
     try:
         found = spark.read.format("binaryFile").load(pattern).select("path")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "path string, file_name string, source_month string")
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     return found.select("path", name.alias("file_name"), F.regexp_extract(name, MONTH_IN_NAME, 1).alias("source_month"))
@@ -38,7 +41,10 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def list_month_files(spark: SparkSession, folder: str, prefix: str, months: list[str]) -> dict[str, list[str]]:
     """Paths of the files of each requested month (``<prefix><month>_*``); a month without a
-    file maps to an empty list. The listing is one driver-side glob over the folder."""
+    file maps to an empty list, a folder that does not exist is an error. The listing is one
+    driver-side glob over the folder."""
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(folder)
     files = list_files(spark, f"{folder.rstrip('/')}/{prefix}*").where(F.col("source_month").isin(months))
     by_month: dict[str, list[str]] = {m: [] for m in months}
     for row in files.collect():
