@@ -68,6 +68,27 @@ def test_repeated_lines_go_fuzzy_ones_too(spark):
     assert got == {0: (f"{line}\n\nfirst", 0), 1: (other, 1), 2: ("", 2), 3: (None, 0), 4: ("", 0), 5: ("short", 1)}
 
 
+def test_short_lines_that_differ_in_a_word_are_repeats(spark):
+    # Boilerplate made up for the test, 40 to 80 characters long.
+    pairs = [
+        ("Copyright 2023 Kestrel Press, all rights.", "Copyright 2024 Kestrel Press, all rights."),
+        ("Please read our terms before you order in this shop.", "Please read our terms before you order in that shop."),
+        ("Sign up for the weekly letter and never miss a story from us.", "Sign up for the daily letter and never miss a story from us."),
+        ("This page was last changed in March by the editors of the open harbour almanac.", "This page was last changed in April by the editors of the open harbour almanac."),
+    ]
+    other = "An unrelated sentence about boats and their owners."
+    got = by_id(near_lines.without_repeated_lines(documents(spark, ["\n".join(a for a, _ in pairs), "\n".join([*(b for _, b in pairs), other])])), "text", "removed")
+    assert got == {0: ("\n".join(a for a, _ in pairs), 0), 1: (other, 4)}
+
+
+def test_lines_of_all_lengths_meet_their_variants(spark):
+    texts = [" ".join(prose(n, 60))[:n] for n in range(60, 260, 4)]
+    changed = [t[: len(t) // 2] + "#" + t[len(t) // 2 + 1 :] for t in texts]
+    ruler = ["-" * 30, "-" * 900]
+    got = by_id(near_lines.without_repeated_lines(documents(spark, ["\n".join([*texts, ruler[0]]), "\n".join([*changed, ruler[1]])])), "removed")
+    assert got == {0: 0, 1: len(texts) + 1}
+
+
 def test_mixture_meets_targets(spark):
     texts = [" ".join(prose(i, 5 + i % 90)) for i in range(900)] + [None, ""]
     docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a").when(F.col("doc_id") % 3 == 1, "b"))

@@ -1,9 +1,13 @@
 """Removing repeated lines across documents, fuzzy repeats included, by MinHash over characters.
 
-Equal lines are one item. An item is the set of its eight-character shingles; one hash per shingle
+Equal lines are one item. An item is the set of its character shingles; one hash per shingle
 fills a whole signature, each coordinate taking the smallest hash dealt to it. Items whose
 signatures may stand for a similarity of 0.8 form small clusters (see ``bands``), inside which the
 exact Jaccard similarity decides. Of every connected component the first occurrence stays.
+
+Shingles have three characters in short lines, where an edit touches a large share of longer ones,
+and five in others, which would have many shorter ones in common by chance. Lines in between are
+compared both ways, as two items, so that every two similar lines meet.
 """
 
 from __future__ import annotations
@@ -23,33 +27,50 @@ from tripspark.llm.shingles import GOLDEN, distinct, mixed_bits, similar_pairs
 from tripspark.llm.tiles import cluster_tiles, forest_links, tile_batches, tile_numbers
 from tripspark.session import materialize, scratch_path
 
-CHARACTERS = 8
-# A pair at 0.8 shares none of 12 bands of 4 coordinates once in 550 cases.
-BANDS, ROWS = 12, 4
-COORDINATES = BANDS * ROWS
+SHORT, LONG = 3, 5
+# Lines with at most MOST different short shingles are compared by these, lines with at least LEAST by
+# long ones. A pair at 0.8 has numbers within this ratio, so it never falls between the two.
+LEAST, MOST = 80, 100
+COORDINATES = 48
+# The coordinates of each band. With long shingles a pair at 0.8 shares none of 12 bands of 4 once in
+# 550 cases. Short ones meet more often by chance and get 24 overlapping bands of 6, which miss one in 115.
+BANDS = {
+    SHORT: np.concatenate([np.arange(COORDINATES) * step % COORDINATES for step in (1, 5, 7)]).reshape(-1, 6),
+    LONG: np.arange(COORDINATES).reshape(-1, 4),
+}
 # Signatures of a pair at 0.8 agree in at least this share of coordinates, but for one case in 700.
 LIKELY = 0.6
 LINES_AT_ONCE = 2000
 EMPTY = np.iinfo(np.uint64).max
 
 
-def character_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``(index of the line, hash)`` of each run of eight characters; a shorter line is one run."""
+def character_shingles(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(index of the line, hash)`` of each run of ``size`` characters; a shorter line is one run."""
     length = np.array([len(x) for x in lines], np.int64)
     # Padded, so that runs never reach into the next line and short lines have one.
-    padded = "".join(x + "\0" * max(CHARACTERS - len(x), 0) for x in lines)
+    padded = "".join(x + "\0" * max(size - len(x), 0) for x in lines)
     code = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    width = np.maximum(length, CHARACTERS)
+    width = np.maximum(length, size)
     owner = np.repeat(np.arange(len(lines)), width)
     place = np.arange(len(code)) - np.repeat(np.cumsum(width) - width, width)
-    run, factor, span = code, np.array([0x100000001B3], np.uint64), 1
-    while span < CHARACTERS:
-        run = run[:-span] + run[span:] * factor if len(run) > span else run
-        factor, span = factor * factor, span * 2
-    starts = place[: len(run)] <= (width - CHARACTERS)[owner[: len(run)]]
+    run = code
+    for k in range(1, size):
+        run = run[:-1] * np.uint64(0x100000001B3) + code[k:]
+    starts = place[: len(run)] <= (width - size)[owner[: len(run)]]
     return owner[: len(run)][starts], mixed_bits(run[starts])
 
 
+def variety(line: str) -> int:
+    """The number of different short shingles, or a number above ``MOST`` if there are more."""
+    n = 0
+    for end in (2 * MOST, len(line)):
+        part = line[:end]
+        n = len(set(zip(part, part[1:], part[2:], strict=False)))
+        if n > MOST or end >= len(line):
+            break
+    return n
+
+
 def signatures(owner: np.ndarray, item: np.ndarray, n: int) -> np.ndarray:
     """The smallest hash in each coordinate, all coordinates fed by one hash per item.
 
@@ -71,23 +92,45 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, LINES_AT_ONCE):
             part = batch.slice(at, LINES_AT_ONCE)
-            values = signatures(*character_shingles(part.column("line").to_pylist()), part.num_rows)
-            bands = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for r in range(ROWS):
-                bands = mixed_bits(bands + values[:, r::ROWS])
-            codes = (values >> np.uint64(40)).astype(np.uint8)
-            offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())), pa.array([c.tobytes() for c in codes], pa.binary())],
-                ["id", "bands", "code"],
-            )
+            varieties = np.array([variety(x) for x in part.column("line").to_pylist()])
+            for size, used in ((SHORT, varieties <= MOST), (LONG, varieties >= LEAST)):
+                if used.any():
+                    yield _sketched(part.filter(pa.array(used)), size)
+
+
+def _sketched(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    values = signatures(*character_shingles(part.column("line").to_pylist(), size), part.num_rows)
+    chosen = BANDS[size]
+    bands = np.zeros((part.num_rows, len(chosen)), np.uint64) + np.arange(len(chosen), dtype=np.uint64)
+    for coordinates in chosen.T:
+        bands = mixed_bits(bands + values[:, coordinates])
+    codes = (values >> np.uint64(40)).astype(np.uint8)
+    offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(chosen))
+    ids = part.column("id").to_numpy() + (size == SHORT)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())), pa.array([c.tobytes() for c in codes], pa.binary())],
+        ["id", "bands", "code"],
+    )
+
+
+def _item_shingles(ids: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of items, each of the size that its id stands for."""
+    owners, items = [], []
+    for size in (SHORT, LONG):
+        rows = np.flatnonzero((ids & 1) == (size == SHORT))
+        if len(rows):
+            owner, item = character_shingles(lines[rows].tolist(), size)
+            owners.append(rows[owner])
+            items.append(item)
+    return distinct(np.concatenate(owners), np.concatenate(items))
 
 
 def _similar(batch: pd.DataFrame) -> pd.DataFrame:
     """A spanning forest, in each tile, of lines with an exact Jaccard similarity of 0.8 or more."""
     tile = tile_numbers(batch, ["component"])
     order = np.argsort(tile, kind="stable")
-    owner, item = distinct(*character_shingles(batch["line"].iloc[order].tolist()))
+    ids = batch["id"].to_numpy()[order]
+    owner, item = _item_shingles(ids, batch["line"].to_numpy(object)[order])
     ends = np.append(np.flatnonzero(np.diff(tile[order])) + 1, len(batch))
     found, first = [(np.empty(0, np.int64),) * 2], 0
     for end in ends.tolist():
@@ -95,15 +138,20 @@ def _similar(batch: pd.DataFrame) -> pd.DataFrame:
         a, b = similar_pairs(owner[lo:hi] - first, item[lo:hi], end - first)
         found.append((a + first, b + first))
         first = end
-    return forest_links(batch["id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
+    return forest_links(ids, *map(np.concatenate, zip(*found, strict=True)))
+
+
+def line_of(item: str) -> Column:
+    """The id of an item's line. Ids of lines are even; an item compared by short shingles has the next odd number."""
+    return F.col(item).bitwiseAND(F.lit(-2).cast("long"))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, line_no, line, id)`` for each line that is not blank; ``id`` is a hash of the trimmed line."""
+    """``(doc_id, line_no, line, id)`` for each line that is not blank; ``id`` is an even hash of the trimmed line."""
     blanks = F.regexp_replace(text_col, r"[\x09\x0B-\x0D]", " ")
     split = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(blanks, "\n")).alias("line_no", "line"))
     trimmed = split.withColumn("line", F.trim("line"))
-    return trimmed.where("line != ''").withColumn("id", F.xxhash64("line"))
+    return trimmed.where("line != ''").withColumn("id", F.xxhash64("line")).withColumn("id", line_of("id"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,11 +169,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     items = materialize(sketched.dropDuplicates(["id"]), f"{work}/items")
     clusters = likely_clusters(items, LIKELY, work)
 
-    texts = maybe_in(lines.select(F.col("id").alias("node"), "line"), "node", clusters.select("node"))
+    texts = maybe_in(lines.select(F.col("id").alias("of"), "line"), "of", clusters.select(line_of("node").alias("of")))
     tiles, rows = cluster_tiles(clusters, TILE)
-    tiled = texts.dropDuplicates(["node"]).join(tiles, "node").withColumnRenamed("node", "id")
+    tiled = texts.dropDuplicates(["of"]).join(tiles.withColumn("of", line_of("node")), "of").withColumnRenamed("node", "id")
     exact = tile_batches(tiled, ["component"], rows, LINES_AT_ONCE).applyInPandas(_similar, "a long, b long")
-    fuzzy = materialize(components(exact), f"{work}/fuzzy").withColumnRenamed("node", "id")
+    fuzzy = materialize(components(exact.select(line_of("a").alias("a"), line_of("b").alias("b"))), f"{work}/fuzzy").withColumnRenamed("node", "id")
 
     named = places.join(fuzzy, "id", "left").select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))
     first = named.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
