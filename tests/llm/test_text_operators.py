@@ -157,6 +157,16 @@ def test_toxicity_learns_new_words(spark):
     assert 0 <= got[400] == got[401] < 0.3
 
 
+def test_toxicity_learns_rare_words_from_many_texts(spark):
+    # Words made up for the test, each in 6 of 400 toxic texts.
+    rare = "brakk chuzz dwemp fligg glosh jarff krunt plozz skimb trogg vlarn zwick".split()
+    toxic = [" ".join([*prose(i, 6), rare[i // 6] if i < 72 else "zorgle"]) for i in range(400)]
+    texts = documents(spark, [*toxic, *(" ".join(prose(i, 6)) for i in range(400, 20_000))])
+    model = toxicity.train(texts.withColumn("toxic", (F.col("doc_id") < 400).cast("int")))
+    assert all(model.lexicon.find(word) for word in [*rare, "zorgle"])
+    assert not any(model.lexicon.find(word) for word in WORDS)
+
+
 def test_languages_and_switches(spark):
     other = [w[::-1] + "ij" for w in WORDS]
     texts = [" ".join(random.Random(i).choices(WORDS if i % 2 else other, k=60)) for i in range(200)]

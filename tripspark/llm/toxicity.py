@@ -132,7 +132,7 @@ class Matcher(dict):
         return [math.log1p(x) for x in total.values()]
 
 
-# Labelled texts of each kind that learning uses at most, on average.
+# Labelled texts of each kind that fitting the pattern weights uses at most, on average.
 SAMPLE = 2500
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 LEAST_TEXTS = 3
@@ -140,24 +140,26 @@ LEAST_TEXTS = 3
 LEAST_EVIDENCE = 1.8
 
 
-def learned_stems(sample: DataFrame) -> list[tuple[str, float]]:
-    """Word stems that mark toxic texts in ``sample (text, toxic)``, with weights.
+def learned_stems(labelled: DataFrame) -> list[tuple[str, float]]:
+    """Word stems that mark toxic texts in ``labelled (text, toxic)``, with weights.
 
-    Texts that are equal count once. Of stems that extend one another, the shorter one is enough
-    unless the longer is clearly stronger.
+    Texts that are equal count once. All texts are counted, so that more of them reveal rarer words.
+    Of stems that extend one another, the shorter one is enough unless the longer is clearly stronger.
     """
-    texts = sample.dropDuplicates(["text"])
-    totals = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    bad, good = totals.get(1, 0), totals.get(0, 0)
-    if not bad or not good:
+    texts = labelled.dropDuplicates(["text"])
+    words = texts.select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{%d,}" % SHORTEST_STEM), F.lit(0))).alias("words"))
+    stems = F.expr(f"array_distinct(flatten(transform(words, w -> transform(sequence({SHORTEST_STEM}, least({LONGEST_STEM}, length(w))), n -> left(w, n)))))")
+    # Every text has the empty stem, whose counts are therefore the totals.
+    each = words.select("toxic", F.explode(F.concat(F.array(F.lit("")), stems)).alias("stem"))
+    counted = each.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counted = materialize(counted.where((F.col("bad") >= LEAST_TEXTS) | (F.col("stem") == "")), scratch_path(labelled.sparkSession, "stems"))
+    totals = counted.where("stem = ''").first()
+    if not totals or not totals["bad"] or not totals["good"]:
         return []
-    words = texts.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{%d,}" % SHORTEST_STEM), F.lit(0)))).alias("word"), F.xxhash64("text").alias("of"))
-    stems = words.select("toxic", "of", F.explode(F.expr(f"transform(sequence({SHORTEST_STEM}, least({LONGEST_STEM}, length(word))), n -> left(word, n))")).alias("stem")).distinct()
-    t, c = F.sum("toxic") + 0.5, F.sum(1 - F.col("toxic")) + 0.5
-    odds = F.log(t / (bad + 1)) - F.log(c / (good + 1))
+    t, c = F.col("bad") + 0.5, F.col("good") + 0.5
+    odds = F.log(t / (totals["bad"] + 1)) - F.log(c / (totals["good"] + 1))
     evidence = odds - 2 * F.sqrt(1 / t + 1 / c)
-    found = stems.groupBy("stem").agg(F.sum("toxic").alias("n"), odds.alias("odds"), evidence.alias("evidence"))
-    strong = found.where((F.col("n") >= max(LEAST_TEXTS, bad // 100)) & (F.col("evidence") > LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "stem").limit(5000)
+    strong = counted.where("stem != ''").select("stem", evidence.alias("evidence")).where(F.col("evidence") > LEAST_EVIDENCE)
     kept: dict[str, float] = {}
     for row in sorted(strong.collect(), key=lambda r: len(r["stem"])):
         shorter = max((kept[row["stem"][:n]] for n in range(SHORTEST_STEM, len(row["stem"])) if row["stem"][:n] in kept), default=0.0)
@@ -176,7 +178,8 @@ class Model:
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Model:
     """A model learned from texts with labels 0 and 1; without texts of both kinds it keeps the seed lexicon.
 
-    About ``SAMPLE`` texts of each kind are drawn by a hash of the text; null texts and labels teach nothing.
+    Words are learned from all texts. The weights of patterns are fitted on about ``SAMPLE`` texts of each
+    kind, drawn by a hash of the text. Null texts and labels teach nothing.
     """
     lexicon = Lexicon.seeded()
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
@@ -186,7 +189,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
     share = F.when(F.col("toxic") == 1, SAMPLE / counts[1]).otherwise(SAMPLE / counts[0])
     sample = materialize(rows.where(draw < share), scratch_path(labelled.sparkSession, "labelled"))
-    for stem, weight in learned_stems(sample):
+    for stem, weight in learned_stems(rows):
         lexicon.add(stem + "*", INSULT, weight)
     # The sample has more toxic texts than the corpus; weights restore their share.
     matched = sample.select("toxic", array_to_vector(pattern_weights(lexicon, F.col("text"))).alias("features"), F.when(F.col("toxic") == 1, max(1.0, counts[1] / SAMPLE)).otherwise(max(1.0, counts[0] / SAMPLE)).alias("weight"))
