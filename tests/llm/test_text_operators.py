@@ -132,10 +132,25 @@ def test_spans_of_the_same_make_are_added(spark):
     phone = lambda plus: f"{plus}({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
     texts = [f"call {phone('+1 ')} or write to m{i}@site{i}.org from 10.0.{i % 250}.7 " + " ".join(prose(i, 5)) for i in range(300)]
     got = by_id(personal_data.personal_data(documents(spark, [*texts, "ring (383) 555-6083 now"])), "strict", "added")
-    assert got[300][0] == [] and [tuple(s) for s in got[300][1]] in ([(3, 5, 19)], [])
+    assert got[300][0] == [] and [tuple(s) for s in got[300][1]] == [(3, 5, 19)]
     assert all(not added for i, (_, added) in got.items() if i < 300)
 
 
+def test_common_spans_without_marks_are_added(spark):
+    # Numbers and addresses made up for the test; every third text has them without plus, @ and dot.
+    draw = random.Random(2)
+    texts, want = [], []
+    for i in range(300):
+        phone, code = f"({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}", draw.randrange(10**15, 10**16)
+        plain = i % 3 == 0
+        mail = f"m{i} (at) site (dot) org" if plain else f"m{i}@site.org"
+        phone = phone if plain else f"+1 {phone}"
+        texts.append(f"{mail} or {phone} for order {code} of {draw.randrange(10**6, 10**7)}")
+        want.append([(0, 0, len(mail)), (3, len(mail) + 4, len(mail) + 4 + len(phone))] if plain else [])
+    got = by_id(personal_data.personal_data(documents(spark, texts)), "added")
+    assert [[tuple(s) for s in got[i]] for i in range(300)] == want
+
+
 def test_patterns_tell_scopes_apart():
     match = toxicity.Matcher(toxicity.Lexicon.seeded()).patterns
     hit = lambda text: {name for name, weight in zip(toxicity.PATTERNS, match(text), strict=True) if weight}

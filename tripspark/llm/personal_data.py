@@ -3,10 +3,11 @@
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers; what they find always
 stays. Beside them, loose generators propose every span that could be one, several kinds for the
 same span included. Gradient-boosted trees judge these candidates by their format and by the words
-before them. They learn from the strict patterns' own verdicts on a sample of candidates, without
-seeing the marks that the patterns insist on, such as a leading plus sign, and so pass on to spans
-of the same make that are written differently. A threshold per kind is calibrated on held-out
-candidates. Everything runs as DataFrame operations.
+before them. Their good examples are strict spans rewritten without the marks that the patterns insist
+on, such as a leading plus sign; their bad ones are candidates that cannot be of their kind, by a
+check digit, a length or because they are something else. Candidates that merely lack a mark are
+no examples, so however common they are, they count against nothing. A threshold per kind is
+calibrated on held-out examples. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ CUES = {
 }
 FEATURES = ("is_ip", "is_card", "is_phone", "digits", "length", "breaks", "dots", "brackets", "checksum", "bytes", "cue")
 CONTEXT = 20
-# Candidates that the trees learn from at most; the thresholds are calibrated on a fifth of them.
+# Examples that the trees learn from at most; the thresholds are calibrated on a fifth of them.
 SAMPLE = 20_000
 THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 PRECISION = 0.98
@@ -105,6 +106,44 @@ def candidates(text: Column) -> Column:
     return F.concat(*(of_kind(proposed[name], kind, "start", "end", "found", "before") for name, kind in PROPOSED))
 
 
+def unmarked(found: Column) -> dict[str, tuple[Column, ...]]:
+    """For each kind, how a strict span may be written without its marks."""
+    dots = F.regexp_replace(found, r"\.(?=[^@]*$)", " (dot) ")
+    spelled = F.regexp_replace(dots, "@", " (at) ")
+    local = F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]+", "")
+    return {
+        "email": (spelled, F.regexp_replace(spelled, " ", "")),
+        "ip": (found,),
+        "card": (found, F.regexp_replace(found, r"[\x20-]", ".")),
+        "phone": (F.regexp_replace(found, r"^\+", ""), F.regexp_replace(local, r"^\+", "")),
+    }
+
+
+def by_kind(values: dict[str, Column]) -> Column:
+    """The value for the kind of each candidate."""
+    return F.coalesce(*(F.when(F.col("kind") == KINDS.index(kind), value) for kind, value in values.items()))
+
+
+def possible(found: Column) -> Column:
+    """Whether a candidate can be of its kind, marks aside. Digits that go on from a word are part of a code."""
+    number = digits(found)
+    alone = ~F.col("before").rlike("[A-Za-z0-9]$")
+    return by_kind({
+        "email": found.rlike("[A-Za-z]{2}$"),
+        "ip": alone & found.rlike(FOUR_BYTES),
+        "card": alone & F.when(F.length(number).between(13, 19), luhn(number)).otherwise(False),
+        "phone": alone & F.length(number).between(9, 15),
+    })
+
+
+def examples(found: DataFrame) -> DataFrame:
+    """Candidates to learn from, with a ``label``: rewritten strict spans (1) and what cannot be of its kind (0)."""
+    ways = by_kind({kind: F.array(*ways) for kind, ways in unmarked(F.col("found")).items()})
+    good = found.where("strict").withColumn("found", F.explode(ways)).where(possible(F.col("found")))
+    bad = found.where(~F.col("strict") & (F.col("taken") | ~possible(F.col("found"))))
+    return good.withColumn("label", F.lit(1.0)).unionByName(bad.withColumn("label", F.lit(0.0)))
+
+
 def described(found: DataFrame) -> DataFrame:
     """Adds the features of candidates (kind, found, before)."""
     number = digits(F.col("found"))
@@ -131,12 +170,11 @@ def chosen(found: DataFrame) -> DataFrame:
     """The candidates ``(row, kind, start, end)`` that the trees accept and no strict span overlaps.
 
     ``found`` has the candidates with ``strict`` (a strict span of this kind overlaps) and
-    ``taken`` (one of any kind does). With no examples of either verdict, nothing is accepted.
+    ``taken`` (one of any kind does). Without both good and bad examples, nothing is accepted.
     """
-    label = F.col("strict").cast("double")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     draw = F.xxhash64("row", "start", "kind")
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described(found)).withColumn("label", label)
-    sample = ready.select("features", "label", "kind", draw.alias("draw")).orderBy("draw").limit(SAMPLE)
+    sample = assembler.transform(described(examples(found))).select("features", "label", "kind", draw.alias("draw")).orderBy("draw").limit(SAMPLE)
     sample = materialize(sample, scratch_path(found.sparkSession, "candidates"))
     fitted_on, checked_on = sample.where(F.pmod("draw", F.lit(5)) > 0), sample.where(F.pmod("draw", F.lit(5)) == 0)
     nothing = found.select("row", "kind", "start", "end").limit(0)
@@ -150,7 +188,8 @@ def chosen(found: DataFrame) -> DataFrame:
     accepted = [(F.col("kind") == kind) & (F.col("chance") >= t) for kind, t in least.items() if t is not None]
     if not accepted:
         return nothing
-    new = trees.transform(ready.where(~F.col("taken"))).withColumn("chance", chance)
+    open_ones = found.where(~F.col("taken") & possible(F.col("found")))
+    new = trees.transform(assembler.transform(described(open_ones))).withColumn("chance", chance)
     any_kind = accepted[0]
     for one in accepted[1:]:
         any_kind = any_kind | one
