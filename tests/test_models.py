@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -66,3 +68,24 @@ def test_forecast_actual_matches_counts(spark, folder, con):
 def test_anomalies_are_far_from_expected(spark, folder):
     for r in models.fare_anomaly_detection_query(spark, folder).collect():
         assert abs(r.score) > 6
+
+
+def test_anomalies_of_incomplete_trips_and_routes(spark):
+    # Trips made up for the test: fares follow the distance, except for a flat fare of 70 from 1 to 99.
+    draw, start = random.Random(1), datetime(2024, 1, 1)
+
+    def trip(name, to, distance, fare, minutes):
+        return ("green", name, start, None if minutes is None else start + timedelta(minutes=minutes), 1, to, distance, fare, (minutes or 0) > 0)
+
+    def usual(to):
+        distance = (to % 20 + 1) * draw.uniform(0.9, 1.1)
+        return trip("usual", to, distance, 3 + 2.5 * distance + draw.uniform(-1, 1), 4 * distance)
+
+    rows = [usual(to) for to in range(2, 42) for _ in range(20)]
+    rows += [trip("flat", 99, 6.0, 70.0 + draw.uniform(-1, 1), 24.0) for _ in range(20)]
+    rows += [trip("no distance", 5, None, 900.0, 20.0), trip("no end", 5, 6.0, 900.0, None), trip("ends early", 5, 6.0, 900.0, -5.0)]
+    rows += [trip("neither", 5, None, 900.0, None), trip("elsewhere", 5, 6.0, 70.0, 24.0), trip("no fare", 5, 6.0, None, 24.0), trip("unknown", 200, None, 20.0, None)]
+    schema = "fleet string, source_file string, pickup timestamp_ntz, dropoff timestamp_ntz, PULocationID long, DOLocationID long, trip_distance double, fare_amount double, dropoff_ok boolean"
+    got = {r.source_file: r.reason for r in models.fare_anomaly_detection(spark.createDataFrame(rows, schema)).collect()}
+    unusual = dict.fromkeys(["no distance", "no end", "ends early", "neither", "elsewhere"], "unusual fare")
+    assert got == unusual | {"no fare": "no fare", "unknown": "nothing to judge the fare by"}

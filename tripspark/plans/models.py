@@ -5,7 +5,8 @@
 * demand clusters    - groups pickup locations by the shape of their 24-hour pickup profile
 * demand forecast    - expected pickups per location, weekday and hour of a month, from the
                        months before it, next to what happened
-* fare anomalies     - trips whose metered fare is far from what distance and duration predict
+* fare anomalies     - trips whose metered fare is far from what distance, duration and locations
+                       predict, and trips that cannot be judged
 
 Models are fit with Spark ML estimators (distributed least squares, k-means), so training data
 never leaves the executors; features are built with built-in column expressions.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tripspark.functions.trips import seconds_between, ts_literal
 from tripspark.plans.fleet_reports import exact_percentiles
+from tripspark.session import materialize, scratch_path
 from tripspark.sources.fleets import YELLOW, fleet_trips, standard_trips, yellow_trips
 
 TRAIN_MONTHS = ("2024-01", "2024-05")
@@ -192,36 +194,58 @@ def zone_hour_demand_forecast_query(spark: SparkSession, folder: str) -> DataFra
 
 # --------------------------------------------------------------------------- fare anomalies
 
+# What a fare is judged by: the first of these of which the trip has all values.
+FARE_FEATURES = (("trip_distance", "minutes", "route_fare"), ("trip_distance", "minutes"), ("route_fare",), ("trip_distance",), ("minutes",))
+# Plausible trips that a pair of locations needs to have a typical fare; one odd trip does not move their median far.
+ROUTE_TRIPS = 5
+
+
 def fare_anomaly_detection(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Trips whose metered fare is unusual for their distance and duration, per fleet.
+    """Trips whose metered fare is unusual for their distance, duration and locations, per fleet.
 
-    A least-squares fare model (distance and minutes) is fit on plausible trips of each fleet; a trip is flagged when its residual exceeds ``threshold``
-    robust standard deviations (1.4826 times the median absolute residual).
+    Least-squares fare models (distance, minutes and the median fare between the two locations) are
+    fit on plausible trips of each fleet. A trip that lacks some of these values is judged by the
+    others. It is flagged when its residual exceeds ``threshold`` robust standard deviations (1.4826
+    times the median absolute residual). Trips that cannot be judged are returned without a score;
+    ``reason`` tells why a trip is in the result.
     """
-    minutes = seconds_between("pickup", "dropoff") / 60.0
+    minutes = F.when(F.col("dropoff_ok"), seconds_between("pickup", "dropoff") / 60.0)
+    plausible = F.col("trip_distance").between(0.01, 100) & F.col("minutes").between(1, 180) & (F.col("fare_amount") > 0)
     rows = trips.select(
         "fleet", "source_file", "pickup", "PULocationID", "DOLocationID", "trip_distance", "fare_amount",
         minutes.alias("minutes"),
-    ).where(F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull() & F.col("dropoff_ok"))
-    flagged = []
+    )
+    route = ["fleet", "PULocationID", "DOLocationID"]
+    typical = rows.where(plausible).groupBy(*route).agg(F.count("*").alias("_n"), F.percentile_approx("fare_amount", 0.5, 1000).alias("route_fare"))
+    rows = rows.join(typical.where(F.col("_n") >= ROUTE_TRIPS).drop("_n"), route, "left")
+    rows = materialize(rows, scratch_path(trips.sparkSession, "fares"))
+    judged = []
     for fleet in [r.fleet for r in rows.select("fleet").distinct().collect()]:
         part = rows.where(F.col("fleet") == fleet)
-        plausible = part.where(F.col("trip_distance").between(0.01, 100) & F.col("minutes").between(1, 180) & (F.col("fare_amount") > 0))
-        assembler = VectorAssembler(inputCols=["trip_distance", "minutes"], outputCol="features")
-        model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="fare_amount")]).fit(plausible)
-        scored = model.transform(part).withColumn("residual", F.col("fare_amount") - F.col("prediction"))
-        mad = scored.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
-        scale = max(1.4826 * mad, 0.01)
-        flagged.append(
-            scored.select(
+        expected = []
+        for features in FARE_FEATURES:
+            known = part.where(plausible).dropna(subset=list(features))
+            if known.isEmpty():
+                continue
+            assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+            model = LinearRegression(featuresCol="features", labelCol="fare_amount").fit(assembler.transform(known))
+            # Null if the trip lacks one of the values.
+            expected.append(sum((F.col(f) * float(w) for f, w in zip(features, model.coefficients, strict=True)), F.lit(float(model.intercept))))
+        residuals = [F.col("fare_amount") - fare for fare in expected]
+        mads = part.where(plausible).agg(F.lit(0), *(F.percentile_approx(F.abs(x), 0.5, 10_000) for x in residuals)).first()[1:]
+        none = F.lit(None).cast("double")
+        scores = [x / max(1.4826 * (mad or 0.0), 0.01) for x, mad in zip(residuals, mads, strict=True)]
+        judged.append(
+            part.select(
                 "fleet", "source_file", "pickup", "PULocationID", "DOLocationID", "trip_distance", "minutes",
-                "fare_amount", F.col("prediction").alias("expected_fare"), (F.col("residual") / scale).alias("score"),
-            ).where(F.abs(F.col("score")) > threshold)
+                "fare_amount", F.coalesce(*expected, none).alias("expected_fare"), F.coalesce(*scores, none).alias("score"),
+            )
         )
-    out = flagged[0]
-    for f in flagged[1:]:
-        out = out.unionByName(f)
-    return out
+    out = judged[0]
+    for j in judged[1:]:
+        out = out.unionByName(j)
+    reason = F.when(F.col("fare_amount").isNull(), "no fare").when(F.col("score").isNull(), "nothing to judge the fare by").otherwise("unusual fare")
+    return out.where(F.col("score").isNull() | (F.abs("score") > threshold)).withColumn("reason", reason)
 
 
 def fare_anomaly_detection_query(spark: SparkSession, folder: str) -> DataFrame:
