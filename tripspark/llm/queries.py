@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm import byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, near_vectors, personal_data, toxicity, web_archives
-from tripspark.session import scratch_path
+from tripspark.llm import byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, near_vectors, personal_data, sharding, toxicity, web_archives
+from tripspark.session import materialize, scratch_path
 from tripspark.sources.tables import read_table
 
 
@@ -98,3 +98,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(F.col("strict")), 256).alias("base_sha256"),
         written(F.array_sort(F.concat("strict", "added"))).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place in it; shards hold nearly equal numbers of bytes."""
+    docs = read_table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    sized = materialize(sized, scratch_path(spark, "document-sizes"))
+    dealt = sharding.assign_shards(sized, F.col("text_crc32"), F.col("size"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
