@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("taxi_zones", "green_trips", "yellow_trips", "green_csv_lines", "file_arrivals")
+TABLES = ("taxi_zones", "green_trips", "yellow_trips", "green_csv_lines", "file_arrivals", "history_loads", "trip_corrections")
 
 
 def duck(folder: str):

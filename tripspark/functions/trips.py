@@ -38,9 +38,28 @@ def ts_literal(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 to a wall-clock time, every day being 24 hours long.
+
+    Built from the parts of the time: functions on instants would read it in the session's zone,
+    where an hour is missing or repeated once a year.
+    """
+    t = col(ts)
+    in_day = (F.hour(t) * 60 + F.minute(t)).cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return F.unix_date(t.cast("date")).cast("long") * MICROS_PER_DAY + in_day
+
+
+def wall_time(micros: str | Column) -> Column:
+    """The wall-clock time that ``wall_micros`` turns into ``micros``."""
+    return F.timestamp_add("MICROSECOND", col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Wall-clock seconds from ``start`` to ``end`` (fractional, microsecond exact)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(1_000_000.0)
 
 
 def cents_sum(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripspark.functions.trips import file_month, months_in_range
+from tripspark.functions.trips import MICROS_PER_DAY, file_month, months_in_range, wall_micros
 from tripspark.sources.tables import read_table
 
 
@@ -102,7 +102,7 @@ def arrival_lag_report(log: DataFrame) -> DataFrame:
     first = log.groupBy("file_name").agg(F.max("fleet").alias("fleet"), F.min("arrived_at").alias("first_arrived_at"))
     first = first.withColumn("source_month", file_month("file_name"))
     month_end = F.add_months(F.to_date(F.concat(F.col("source_month"), F.lit("-01"))), 1).cast("timestamp_ntz")
-    lag_days = F.floor(F.timestamp_diff("MICROSECOND", month_end, F.col("first_arrived_at")) / F.lit(86_400_000_000))
+    lag_days = F.floor((wall_micros("first_arrived_at") - wall_micros(month_end)) / F.lit(MICROS_PER_DAY))
     month_idx = F.year(F.to_date(F.concat(F.col("source_month"), F.lit("-01")))) * 12 + F.month(
         F.to_date(F.concat(F.col("source_month"), F.lit("-01")))
     )

@@ -24,6 +24,7 @@ from tripspark.functions.trips import (
     distance_band_counts,
     month_of,
     seconds_between,
+    wall_micros,
 )
 from tripspark.operators.ranking import arg_best, ordered, top_k_per_group
 from tripspark.sources.fleets import GREEN, fleet_trips, standard_trips, green_trips
@@ -320,7 +321,7 @@ def exact_percentiles(
 def trip_duration_percentiles_by_zone(trips: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of trip minutes per fleet and pickup location."""
     used = trips.where(F.col("dropoff").isNotNull() & (F.col("dropoff") >= F.col("pickup")))
-    micros = used.select("fleet", "PULocationID", F.timestamp_diff("MICROSECOND", F.col("pickup"), F.col("dropoff")).alias("_us"))
+    micros = used.select("fleet", "PULocationID", (wall_micros("dropoff") - wall_micros("pickup")).alias("_us"))
     pct = exact_percentiles(micros, ["fleet", "PULocationID"], "_us", {"_p50": Fraction(1, 2), "_p90": Fraction(9, 10)}, "trips_used")
     return pct.select(
         "fleet", "PULocationID", "trips_used",

@@ -219,7 +219,9 @@ def fare_anomaly_detection(trips: DataFrame, threshold: float = 6.0) -> DataFram
     typical = rows.where(plausible).groupBy(*route).agg(F.count("*").alias("_n"), F.percentile_approx("fare_amount", 0.5, 1000).alias("route_fare"))
     rows = rows.join(typical.where(F.col("_n") >= ROUTE_TRIPS).drop("_n"), route, "left")
     rows = materialize(rows, scratch_path(trips.sparkSession, "fares"))
-    judged = []
+    reason = F.when(F.col("fare_amount").isNull(), "no fare").when(F.col("score").isNull(), "nothing to judge the fare by").otherwise("unusual fare")
+    number = F.lit(None).cast("double")
+    judged = [rows.where(F.lit(False)).withColumns({"expected_fare": number, "score": number}).drop("route_fare")]
     for fleet in [r.fleet for r in rows.select("fleet").distinct().collect()]:
         part = rows.where(F.col("fleet") == fleet)
         expected = []
@@ -241,10 +243,9 @@ def fare_anomaly_detection(trips: DataFrame, threshold: float = 6.0) -> DataFram
                 "fare_amount", F.coalesce(*expected, none).alias("expected_fare"), F.coalesce(*scores, none).alias("score"),
             )
         )
-    out = judged[0]
+    out = judged[0].select("fleet", "source_file", "pickup", "PULocationID", "DOLocationID", "trip_distance", "minutes", "fare_amount", "expected_fare", "score")
     for j in judged[1:]:
         out = out.unionByName(j)
-    reason = F.when(F.col("fare_amount").isNull(), "no fare").when(F.col("score").isNull(), "nothing to judge the fare by").otherwise("unusual fare")
     return out.where(F.col("score").isNull() | (F.abs("score") > threshold)).withColumn("reason", reason)
 
 

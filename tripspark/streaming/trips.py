@@ -18,16 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripspark.functions.trips import wall_micros, wall_time
 from tripspark.sources.monthly_files import MONTH_IN_NAME
 from tripspark.streaming.sinks import FILE_MEMORY, batch_log_writer, latest_per_key, run_available
 
 PICKUP = "tpep_pickup_datetime"
 
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 FILES_PER_BATCH = 64
 
 
@@ -94,14 +91,14 @@ def late_rows_watermark(
     run_available(apart.writeStream.outputMode("append").format("parquet").option("path", f"{out}-ahead"), f"{checkpoint}-ahead")
     # Watermarks need an instant: read the wall clock as UTC, and turn window bounds back into
     # wall-clock values, so no session time zone can shift a row across a window edge.
-    stream = trip_stream(spark, source, schema).where(~ahead).withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(PICKUP))))
+    stream = trip_stream(spark, source, schema).where(~ahead).withColumn("_event", F.timestamp_micros(wall_micros(PICKUP)))
     stream = stream.withWatermark("_event", delay)
     counts = stream.groupBy(F.window("_event", window).alias("w"), F.col("PULocationID").cast("bigint").alias("PULocationID")).agg(
         F.count(F.lit(1)).alias("trips")
     )
     rows = counts.select(
-        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), _epoch()).alias("window_start"),
-        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.end")), _epoch()).alias("window_end"),
+        wall_time(F.unix_micros("w.start")).alias("window_start"),
+        wall_time(F.unix_micros("w.end")).alias("window_end"),
         "PULocationID",
         "trips",
     )
