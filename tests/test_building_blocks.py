@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tripspark.loads.staging import create_like, insert_by_position
 from tripspark.plans import building_blocks as bb
 from tripspark.sources.csv_text import parse_lines
 from sql_check import assert_same_rows
@@ -27,7 +28,12 @@ BLOCKS = [
     (bb.top_k_query, bb.TOP_K_SQL),
     (bb.timestamp_literal_query, bb.TIMESTAMP_LITERAL_SQL),
     (bb.extract_year_month_query, bb.EXTRACT_YEAR_MONTH_SQL),
-    (bb.table_operations_query, bb.TABLE_OPERATIONS_SQL),
+    (bb.create_table_if_absent_query, bb.CREATE_TABLE_IF_ABSENT_SQL),
+    (bb.replace_table_query, bb.REPLACE_TABLE_SQL),
+    (bb.append_rows_query, bb.APPEND_ROWS_SQL),
+    (bb.insert_select_query, bb.INSERT_SELECT_SQL),
+    (bb.drop_staging_table_query, bb.DROP_STAGING_TABLE_SQL),
+    (bb.loaded_row_count_query, bb.LOADED_ROW_COUNT_SQL),
 ]
 
 
@@ -52,8 +58,12 @@ def test_parse_timestamps_keep_wall_clock(spark, folder):
 
 
 def test_insert_goes_by_position(spark, tmp_path):
-    staging, table = f"{tmp_path}/staging", f"{tmp_path}/table"
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, 2, "2020-01")] * 2, "dropoff int, pickup int, source_month string")
     schema = spark.createDataFrame([], "pickup int, dropoff int, source_month string").schema
-    spark.createDataFrame([(1, 2, "2020-01")] * 2, "dropoff int, pickup int, source_month string").write.parquet(staging)
-    assert bb.insert_select(spark, staging, table, schema) == 2
+    create_like(spark, table, schema)
+    assert insert_by_position(rows, table, schema) == 2
     assert [tuple(r) for r in spark.read.schema(schema).parquet(table).collect()] == [(1, 2, "2020-01")] * 2
+    with pytest.raises(ValueError):
+        insert_by_position(rows.select("source_month", "dropoff", "pickup"), table, schema)
+    assert spark.read.parquet(table).count() == 2

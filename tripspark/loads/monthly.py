@@ -14,9 +14,10 @@ written in one partitioned job; other months of the table are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripspark.functions.csv_fields import split_fields, strip_cr
 from tripspark.functions.trips import months_in_range
 from tripspark.loads.history import (
     GREEN_HISTORY,
@@ -30,7 +31,7 @@ from tripspark.loads.history import (
     rows_per_month,
 )
 from tripspark.session import materialize, scratch_path
-from tripspark.sources.csv_text import GREEN_CSV_TYPES, parse_lines
+from tripspark.sources.csv_text import GREEN_CSV_TYPES, ordinal_within, parse_lines
 from tripspark.sources.monthly_files import list_month_files, read_lines
 from tripspark.sources.paths import remove_own_path
 
@@ -47,6 +48,24 @@ def parsed_csv(spark: SparkSession, paths: list[str], types: dict[str, str] = GR
     return parse_lines(read_lines(spark, paths), types, file_count=len(paths))
 
 
+def parsed_by_file(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """All lines parsed, with their 0-based ``index`` in the file, stored by file; and each file's columns.
+
+    A filter on ``file_name`` then reads that file's rows only.
+    """
+    lines = read_lines(spark, paths)
+    parsed = ordinal_within(parse_lines(lines, file_count=len(paths)), "file_name", "line_no")
+    stored = scratch_path(spark, "parsed-by-file")
+    parsed.write.partitionBy("file_name").parquet(stored)
+    names = lines.where("line_no = 0").select("file_name", split_fields(strip_cr(F.col("line"))).alias("names"))
+    return spark.read.schema(parsed.schema).parquet(stored), {r.file_name: r.names for r in names.collect()}
+
+
+def file_columns(names: list[str]) -> list[str | Column]:
+    """A file's own columns of its parsed rows, in order; columns of an unknown name hold nothing."""
+    return [c if c in GREEN_CSV_TYPES else F.lit(None).cast("string").alias(c) for c in names]
+
+
 def history_rows(parsed: DataFrame, types: dict[str, str] = GREEN_CSV_TYPES) -> DataFrame:
     """The good rows of a parse, as history rows (``source_file``, columns, ``source_month``)."""
     return parsed.where(F.col("error").isNull()).select(

@@ -1,7 +1,7 @@
 """Full refresh: replace one table per source file.
 
-Given a mapping from table name to source, each table is dropped and recreated from its file's
-rows. Trip files are parsed like the monthly loads (own header, typed timestamps and numbers);
+Given a mapping from table name to source, each table is dropped and recreated with its file's own
+columns and rows. Trip files are parsed like the monthly loads (own header, typed timestamps and numbers);
 a trip file with a line that does not parse leaves its table as it was. Lookup files are read
 with their header and a declared schema. Tables are Parquet folders under a warehouse folder.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripspark.loads.monthly import history_rows, parsed_csv
+from tripspark.loads.monthly import file_columns, parsed_by_file
 from tripspark.session import materialize, scratch_path
 from tripspark.sources.paths import remove_own_path
 
@@ -68,7 +68,7 @@ def refresh_tables(spark: SparkSession, mapping: dict[str, Source], warehouse: s
     bad_files: set[str] = set()
     if trip_tables:
         paths = [s.path for s in trip_tables.values()]
-        parsed = materialize(parsed_csv(spark, paths), scratch_path(spark, "parsed-files"))
+        parsed, headers = parsed_by_file(spark, paths)
         errors = parsed.where(F.col("error").isNotNull()).select("file_name").distinct()
         bad_files = {r.file_name for r in errors.collect()}
     report = []
@@ -81,9 +81,10 @@ def refresh_tables(spark: SparkSession, mapping: dict[str, Source], warehouse: s
                 report.append((table, rows, "loaded"))
             except (PySparkException, Py4JJavaError):  # unreadable or malformed; the other tables go on
                 report.append((table, None, "failed"))
-        elif file_name in bad_files:
+        elif file_name in bad_files or file_name not in headers:
             report.append((table, None, "failed"))
         else:
-            rows = _write_table(history_rows(parsed.where(F.col("file_name") == file_name)).drop("source_month"), path)
+            of_file = parsed.where(F.col("file_name") == file_name).select(*file_columns(headers[file_name]))
+            rows = _write_table(of_file, path)
             report.append((table, rows, "loaded"))
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, status string")

@@ -15,15 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.functions.trips import cents_sum, distance_band_counts, month_start, next_month, ts_literal
-from tripspark.loads.history import GREEN_HISTORY, PARTITION, append_rows, create_if_absent, read_history, replace_months
+from tripspark.functions.trips import cents_sum, distance_band_counts, file_month, month_start, next_month, ts_literal
+from tripspark.loads.history import GREEN_HISTORY, PARTITION, append_rows, create_if_absent, rows_per_month
+from tripspark.loads.staging import StagingTable, create_like, insert_by_position
 from tripspark.operators.lookup import single_id
 from tripspark.operators.ranking import ordered
 from tripspark.plans.classic import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_PERIOD, LOOKUP_PICKUP_ZONE
 from tripspark.session import scratch_path
 from tripspark.sources.csv_text import parse_lines
 from tripspark.sources.fleets import GREEN, green_trips
-from tripspark.sources.paths import path_exists, remove_own_path
 from tripspark.sources.tables import read_table, zones
 
 PU, DO = GREEN.pickup, GREEN.dropoff
@@ -247,44 +247,99 @@ FROM green_trips GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- table operations
 
-def _history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    t = green_trips(spark, folder)
-    return t.withColumn(PARTITION, F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1))
+
+def _with_month(spark: SparkSession, folder: str) -> DataFrame:
+    return green_trips(spark, folder).withColumn(PARTITION, file_month("source_file"))
+
+
+def create_table_if_absent_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates a table that exists, with other columns: its rows and columns stay. Returns trips per month."""
+    path = scratch_path(spark, "created")
+    create_like(spark, path, _with_month(spark, folder).schema)
+    insert_by_position(_with_month(spark, folder), path, spark.read.parquet(path).schema)
+    create_like(spark, path, zones(spark, folder).schema)
+    return spark.read.parquet(path).groupBy(PARTITION).agg(F.count("*").alias("rows"))
+
+
+CREATE_TABLE_IF_ABSENT_SQL = """
+SELECT regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS source_month, count(*) AS rows FROM green_trips GROUP BY 1
+"""
+
+
+def replace_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of trips recreated with the zone lookup's columns and rows; returns the table."""
+    table = StagingTable(spark)
+    table.replace(green_trips(spark, folder))
+    table.replace(zones(spark, folder))
+    return spark.read.parquet(table.path)
+
+
+REPLACE_TABLE_SQL = "SELECT * FROM taxi_zones"
+
+
+def append_rows_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The history with the trips of one month appended again; returns trips per month."""
+    path = scratch_path(spark, "appended")
+    rows = _with_month(spark, folder)
+    create_if_absent(spark, path, GREEN_HISTORY)
+    append_rows(rows, path, GREEN_HISTORY)
+    append_rows(rows.where(F.col(PARTITION) == "2019-02"), path, GREEN_HISTORY)
+    return rows_per_month(spark, path, GREEN_HISTORY)
+
+
+APPEND_ROWS_SQL = """
+SELECT month AS source_month, CASE month WHEN '2019-02' THEN 2 ELSE 1 END * count(*) AS rows
+FROM (SELECT regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS month FROM green_trips) GROUP BY 1
+"""
 
 
-def insert_select(spark: SparkSession, source: str, target: str, schema) -> int:
-    """Copy a table into another by column position, keeping duplicates, as ``INSERT ... SELECT *``.
+def insert_select_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips copied by position from a table that has both locations the other way round.
 
-    The source's nth column fills the target's nth, whatever their names. Another number of columns
-    is an error. Returns the rows written.
+    Returns trips per route of the filled table, where the two therefore come out swapped.
     """
-    staged = spark.read.parquet(source)
-    if len(staged.columns) != len(schema):
-        raise ValueError(f"{source} has {len(staged.columns)} columns, {target} has {len(schema)}")
-    return append_rows(staged.toDF(*schema.fieldNames()), target, schema)
-
-
-def table_operations_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Create-if-absent twice, replace, append, stage and insert by position, then drop the
-    staging copy; returns the rows per month of the final table and the rows each step wrote."""
-    base = scratch_path(spark, "tables")
-    table, staging = f"{base}/history", f"{base}/staging"
-    rows = _history_rows(spark, folder)
-    months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    create_if_absent(spark, table, GREEN_HISTORY)
-    create_if_absent(spark, table, GREEN_HISTORY)
-    replace_months(rows, table, months, set(months), GREEN_HISTORY)
-    append_rows(rows, table, GREEN_HISTORY)
-    rows.select(*GREEN_HISTORY.fieldNames()).write.parquet(staging)
-    insert_select(spark, staging, table, GREEN_HISTORY)
-    remove_own_path(spark, staging)
-    if path_exists(spark, staging):
-        raise RuntimeError("staging copy was not removed")
-    final = read_history(spark, table, GREEN_HISTORY)
-    return final.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
-
-
-TABLE_OPERATIONS_SQL = """
-SELECT regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS source_month, 3 * count(*) AS rows
-FROM green_trips GROUP BY 1
+    path = scratch_path(spark, "inserted")
+    trips = green_trips(spark, folder)
+    create_like(spark, path, trips.select("PULocationID", "DOLocationID").schema)
+    insert_by_position(trips.select("DOLocationID", "PULocationID"), path, spark.read.parquet(path).schema)
+    return spark.read.parquet(path).groupBy("PULocationID", "DOLocationID").agg(F.count("*").alias("trips"))
+
+
+INSERT_SELECT_SQL = """
+SELECT DOLocationID AS PULocationID, PULocationID AS DOLocationID, count(*) AS trips FROM green_trips GROUP BY ALL
+"""
+
+
+def drop_staging_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies staged trips, drops the staging table and drops it again; returns what each step found."""
+    table = StagingTable(spark)
+    staged = table.replace(green_trips(spark, folder))
+    found = [("staged", staged)]
+    for step in ("dropped", "dropped again"):
+        try:
+            table.drop()
+            found.append((step, staged))
+        except FileNotFoundError:
+            found.append((step, None))
+    return spark.createDataFrame(found, "step string, rows bigint")
+
+
+DROP_STAGING_TABLE_SQL = """
+SELECT 'staged' AS step, count(*) AS rows FROM green_trips UNION ALL SELECT 'dropped', count(*) FROM green_trips
+UNION ALL SELECT 'dropped again', NULL
+"""
+
+
+def loaded_row_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that each load step says it wrote, one step per month."""
+    path = scratch_path(spark, "counted")
+    rows = _with_month(spark, folder)
+    create_if_absent(spark, path, GREEN_HISTORY)
+    months = sorted(r[0] for r in rows.select(PARTITION).distinct().collect())
+    written = [(month, append_rows(rows.where(F.col(PARTITION) == month), path, GREEN_HISTORY)) for month in months]
+    return spark.createDataFrame(written, "source_month string, rows_written bigint")
+
+
+LOADED_ROW_COUNT_SQL = """
+SELECT regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS source_month, count(*) AS rows_written FROM green_trips GROUP BY 1
 """

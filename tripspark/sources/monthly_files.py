@@ -8,7 +8,8 @@ numbers its shards. :func:`list_month_files` finds the files of a month range wi
 Line numbers come without a shuffle or a per-file task: every input split knows its file and
 byte offset, lines inside a split keep their order, so a line's number is the number of lines in
 earlier splits of the same file plus its position in its own split. Only one small row per split
-is aggregated and broadcast back.
+is aggregated and broadcast back. The files are read once, into the shared folder: later steps need
+the lines several times, and a gzip file can't be read in parts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripspark.session import materialize, scratch_path
 from tripspark.sources.paths import path_exists
 
 MONTH_IN_NAME = r"_(\d{4}-\d{2})_"
@@ -64,6 +66,7 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"),
     )
+    raw = materialize(raw, scratch_path(spark, "raw-lines"))
     splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
