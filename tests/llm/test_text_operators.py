@@ -39,6 +39,8 @@ def test_tokens_match_tiktoken_and_decode(spark):
     texts = ["", None, "a   b \n  c\n\n d ", "don't  I'll 123", "é你好😀" * 30, "a" * 3000, "\x1c\x1d a\x85", " ".join(prose(1, 3000))]
     coded = documents(spark, texts).select("doc_id", byte_pairs.encode(F.col("text")).alias("ids"))
     got = by_id(coded.select("doc_id", "ids", byte_pairs.decode(F.col("ids")).alias("back")), "ids", "back")
+    both = documents(spark, texts).select("doc_id", byte_pairs.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    assert by_id(both, "ids", "bytes") == got
     for i, text in enumerate(texts):
         assert got[i] == (known.encode_ordinary(text or ""), (text or "").encode())
 
@@ -166,7 +168,7 @@ def test_patterns_tell_scopes_apart():
 def test_toxicity_learns_new_words(spark):
     texts = [" ".join([*prose(i, 40), "zorgle" if i % 4 == 0 else "plain", *prose(i + 1, 40)]) for i in range(400)]
     docs = documents(spark, [*texts, None, ""]).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
-    score = toxicity.toxicity(toxicity.train(docs.where("doc_id < 300")), F.col("text"))
+    score = toxicity.toxicity(toxicity.train(docs.where("doc_id < 300"), docs), F.col("text"))
     got = by_id(docs.select("doc_id", score.alias("score")), "score")
     assert all((got[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
     assert 0 <= got[400] == got[401] < 0.3
@@ -177,11 +179,19 @@ def test_toxicity_learns_rare_words_from_many_texts(spark):
     rare = "brakk chuzz dwemp fligg glosh jarff krunt plozz skimb trogg vlarn zwick".split()
     toxic = [" ".join([*prose(i, 6), rare[i // 6] if i < 72 else "zorgle"]) for i in range(400)]
     texts = documents(spark, [*toxic, *(" ".join(prose(i, 6)) for i in range(400, 20_000))])
-    model = toxicity.train(texts.withColumn("toxic", (F.col("doc_id") < 400).cast("int")))
+    model = toxicity.train(texts, texts.select("doc_id", (F.col("doc_id") < 400).cast("int").alias("toxic")))
     assert all(model.lexicon.find(word) for word in [*rare, "zorgle"])
     assert not any(model.lexicon.find(word) for word in WORDS)
 
 
+def test_learned_threats_stay_threats(spark):
+    # Texts made up for the test, half of them with a threat of the seed lexicon.
+    texts = documents(spark, [" ".join([*prose(i, 20), "destroying" if i % 2 else "plain"]) for i in range(400)])
+    model = toxicity.train(texts, texts.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    symbol, weight = model.lexicon.find("destroying")
+    assert symbol == toxicity.THREAT and weight > 1
+
+
 def test_languages_and_switches(spark):
     other = [w[::-1] + "ij" for w in WORDS]
     texts = [" ".join(random.Random(i).choices(WORDS if i % 2 else other, k=60)) for i in range(200)]

@@ -13,10 +13,12 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,14 +29,16 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Words a worker remembers; beyond this the memory is emptied and filled anew.
-REMEMBERED_WORDS = 500_000
+# Memory for the words that a worker remembers; beyond this it is emptied and filled anew.
+REMEMBERED_BYTES = 128 << 20
+# What a remembered word takes besides its own letters and ids.
+WORD_BYTES = 250
 # Bytes that merge side by side.
-MERGED_BYTES = 1 << 20
+MERGED_BYTES = 1 << 18
 # Above every rank.
 NO_PAIR = 1 << 31
-# Texts encoded together.
-TEXTS_AT_ONCE = 500
+# Bytes of the texts encoded together; a longer text is encoded alone.
+TEXT_BYTES = 1 << 20
 
 
 def read_ranks(path: str) -> bytes:
@@ -132,14 +136,17 @@ class Codec(dict):
         self.pieces = regex.compile(PIECES).findall
         # No piece runs across the start of a space before a word, so words encode alone.
         self.words = re.compile(r"(?= \S)").split
+        self.held = 0
 
     def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.clear()
+            self.held = 0
         parts = {word: self.pieces(word) for word in words}
         distinct = list({piece for pieces in parts.values() for piece in pieces})
         ids = dict(zip(distinct, (x.astype(np.int32).tobytes() for x in merge_pieces([p.encode() for p in distinct], self.ranks)), strict=True))
         self.update((word, b"".join(map(ids.__getitem__, pieces))) for word, pieces in parts.items())
+        self.held += sum(WORD_BYTES + 5 * len(word) for word in words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.words(text) for text in texts]
@@ -164,6 +171,20 @@ def _rank_lines(folder: str | None) -> bytes:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _in_parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts, null as empty, in parts of about ``TEXT_BYTES``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1
+    for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True):
+        yield [t or "" for t in texts[first:last].to_pylist()]
+
+
+def _lists(found: list[np.ndarray]) -> pa.Array:
+    offsets = np.zeros(len(found) + 1, np.int32)
+    np.cumsum([len(x) for x in found], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+
+
 def encode(text: Column, folder: str | None = None) -> Column:
     """The token ids (array of int) of a string column; null gives an empty array.
 
@@ -175,12 +196,7 @@ def encode(text: Column, folder: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         codec = _codec(lines)
-        found = []
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            found += codec.encode([t or "" for t in texts[first : first + TEXTS_AT_ONCE].to_pylist()])
-        offsets = np.zeros(len(found) + 1, np.int32)
-        np.cumsum([len(x) for x in found], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        return _lists([ids for part in _in_parts(texts) for ids in codec.encode(part)])
 
     return token_ids(text)
 
@@ -195,3 +211,23 @@ def decode(ids: Column, folder: str | None = None) -> Column:
         return pa.array([codec.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else b"" for x in lists], pa.binary())
 
     return decoded(ids)
+
+
+def round_trip(text: Column, folder: str | None = None) -> Column:
+    """``(ids, bytes)`` of a string column: its token ids as ``encode`` gives them, and what they decode to.
+
+    For jobs that need both: Spark would encode a text again for each use of ``encode``.
+    """
+    lines = _rank_lines(folder)
+
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(lines)
+        ids, back = [], []
+        for part in _in_parts(texts):
+            found = codec.encode(part)
+            ids += found
+            back += [codec.decode(x.tolist()) for x in found]
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(back, pa.binary())], ["ids", "bytes"])
+
+    return both(text)

@@ -31,12 +31,12 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document into tokens and decodes them; returns counts and digests of both."""
     docs = read_table(spark, folder, "documents")
-    coded = docs.select("doc_id", byte_pairs.encode(F.col("text")).alias("ids"))
+    coded = docs.select("doc_id", byte_pairs.round_trip(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )
 
 
@@ -73,8 +73,7 @@ TOXIC_FROM = 0.3
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
     """A toxicity model learned from the labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+    return toxicity.train(docs.where(~held_out()), read_table(spark, folder, "labels"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripspark.llm.bloom import maybe_in
 from tripspark.session import materialize, scratch_path
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
@@ -132,36 +133,45 @@ class Matcher(dict):
         return [math.log1p(x) for x in total.values()]
 
 
-# Labelled texts of each kind that fitting the pattern weights uses at most, on average.
+# Different labelled texts of each kind that fitting the pattern weights uses at most.
 SAMPLE = 2500
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 LEAST_TEXTS = 3
 # A stem's log-odds for toxic texts, less twice their standard error, must exceed this.
 LEAST_EVIDENCE = 1.8
+# The strongest stems that a model holds at most; they travel to every task.
+MOST_STEMS = 50_000
 
 
-def learned_stems(labelled: DataFrame) -> list[tuple[str, float]]:
-    """Word stems that mark toxic texts in ``labelled (text, toxic)``, with weights.
+def _stems(texts: DataFrame) -> DataFrame:
+    """A row for each different stem of each text."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{%d,}" % SHORTEST_STEM), F.lit(0)))
+    stems = F.expr(f"array_distinct(flatten(transform(words, w -> transform(sequence({SHORTEST_STEM}, least({LONGEST_STEM}, length(w))), n -> left(w, n)))))")
+    return texts.select(words.alias("words")).select(F.explode(stems).alias("stem"))
+
+
+def _texts_of(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts of the stored rows ``known (doc_id, print)``; few others are shuffled on the way."""
+    return maybe_in(texts, "doc_id", known).join(known.select("doc_id", "print"), ["doc_id", "print"])
 
-    Texts that are equal count once. All texts are counted, so that more of them reveal rarer words.
-    Of stems that extend one another, the shorter one is enough unless the longer is clearly stronger.
+
+def learned_stems(texts: DataFrame, known: DataFrame, bad: int, good: int, work: str) -> list[tuple[str, float]]:
+    """Word stems that mark toxic texts, with weights.
+
+    ``known (doc_id, print, toxic)`` names ``bad`` toxic and ``good`` other texts. Only toxic texts are looked up
+    exactly; their stems are then counted where all labelled texts lie. A Bloom filter tells these
+    apart, so that a few unlabelled texts may count among the good ones. Of stems that extend one
+    another, the shorter one is enough unless the longer is clearly stronger.
     """
-    texts = labelled.dropDuplicates(["text"])
-    words = texts.select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{%d,}" % SHORTEST_STEM), F.lit(0))).alias("words"))
-    stems = F.expr(f"array_distinct(flatten(transform(words, w -> transform(sequence({SHORTEST_STEM}, least({LONGEST_STEM}, length(w))), n -> left(w, n)))))")
-    # Every text has the empty stem, whose counts are therefore the totals.
-    each = words.select("toxic", F.explode(F.concat(F.array(F.lit("")), stems)).alias("stem"))
-    counted = each.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    counted = materialize(counted.where((F.col("bad") >= LEAST_TEXTS) | (F.col("stem") == "")), scratch_path(labelled.sparkSession, "stems"))
-    totals = counted.where("stem = ''").first()
-    if not totals or not totals["bad"] or not totals["good"]:
-        return []
-    t, c = F.col("bad") + 0.5, F.col("good") + 0.5
-    odds = F.log(t / (totals["bad"] + 1)) - F.log(c / (totals["good"] + 1))
-    evidence = odds - 2 * F.sqrt(1 / t + 1 / c)
-    strong = counted.where("stem != ''").select("stem", evidence.alias("evidence")).where(F.col("evidence") > LEAST_EVIDENCE)
+    toxic = materialize(known.where("toxic = 1"), f"{work}/toxic")
+    in_bad = _stems(_texts_of(texts, toxic)).groupBy("stem").agg(F.count("*").alias("bad")).where(F.col("bad") >= LEAST_TEXTS)
+    in_bad = materialize(in_bad, f"{work}/toxic-stems")
+    in_all = maybe_in(_stems(maybe_in(texts, "doc_id", known)), "stem", in_bad).groupBy("stem").agg(F.count("*").alias("n"))
+    t, c = F.col("bad") + 0.5, F.greatest(F.col("n") - F.col("bad"), F.lit(0)) + 0.5
+    odds = F.log(t / (bad + 1)) - F.log(c / (good + 1))
+    strong = in_bad.join(in_all, "stem").select("stem", (odds - 2 * F.sqrt(1 / t + 1 / c)).alias("evidence")).where(F.col("evidence") > LEAST_EVIDENCE)
     kept: dict[str, float] = {}
-    for row in sorted(strong.collect(), key=lambda r: len(r["stem"])):
+    for row in sorted(strong.orderBy(F.desc("evidence"), "stem").limit(MOST_STEMS).collect(), key=lambda r: len(r["stem"])):
         shorter = max((kept[row["stem"][:n]] for n in range(SHORTEST_STEM, len(row["stem"])) if row["stem"][:n] in kept), default=0.0)
         if row["evidence"] > shorter + 1:
             kept[row["stem"]] = row["evidence"]
@@ -175,24 +185,31 @@ class Model:
     bias: float
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Model:
-    """A model learned from texts with labels 0 and 1; without texts of both kinds it keeps the seed lexicon.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+    """A model learned from texts whose ids have labels 0 or 1; without both kinds it keeps the seed lexicon.
 
-    Words are learned from all texts. The weights of patterns are fitted on about ``SAMPLE`` texts of each
-    kind, drawn by a hash of the text. Null texts and labels teach nothing.
+    Texts that are equal count once. Words are learned from all texts, so that more of them reveal
+    rarer words. The weights of patterns are fitted on at most ``SAMPLE`` texts of each kind. A learned
+    stem that the lexicon knows as a threat stays one. Null texts, ids and labels teach nothing.
     """
+    work = scratch_path(docs.sparkSession, "toxicity")
     lexicon = Lexicon.seeded()
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    counts = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print")).where("text is not null")
+    marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    # Only ids and digests meet the labels.
+    first = texts.select("doc_id", "print").join(marks, "doc_id").groupBy("print").agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
+    known = materialize(first.select("first.*", "print"), f"{work}/known")
+    counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return Model(lexicon, [1.0, 1.0, 1.5, 1.5, 0.3, 0.3], -1.5)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    share = F.when(F.col("toxic") == 1, SAMPLE / counts[1]).otherwise(SAMPLE / counts[0])
-    sample = materialize(rows.where(draw < share), scratch_path(labelled.sparkSession, "labelled"))
-    for stem, weight in learned_stems(rows):
-        lexicon.add(stem + "*", INSULT, weight)
+    for stem, weight in learned_stems(texts, known, counts[1], counts[0], work):
+        seeded = lexicon.find(stem)
+        lexicon.add(stem + "*", THREAT if seeded and seeded[0] == THREAT else INSULT, weight)
+    drawn = known.where("toxic = 1").orderBy("print").limit(SAMPLE).unionByName(known.where("toxic = 0").orderBy("print").limit(SAMPLE))
+    sample = materialize(texts.join(F.broadcast(drawn), ["doc_id", "print"]), f"{work}/sample")
     # The sample has more toxic texts than the corpus; weights restore their share.
-    matched = sample.select("toxic", array_to_vector(pattern_weights(lexicon, F.col("text"))).alias("features"), F.when(F.col("toxic") == 1, max(1.0, counts[1] / SAMPLE)).otherwise(max(1.0, counts[0] / SAMPLE)).alias("weight"))
+    weight = F.when(F.col("toxic") == 1, max(1.0, counts[1] / SAMPLE)).otherwise(max(1.0, counts[0] / SAMPLE))
+    matched = sample.select("toxic", array_to_vector(pattern_weights(lexicon, F.col("text"))).alias("features"), weight.alias("weight"))
     fitted = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=0.001, standardization=False).fit(matched)
     return Model(lexicon, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
