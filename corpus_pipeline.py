@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.llm import byte_pairs, mixture, near_copies, near_lines, queries, toxicity
+from tripspark.llm.columns import unused
 from tripspark.session import materialize, scratch_path
 from tripspark.sources.tables import read_table
 
@@ -25,10 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without repeated lines; those that had no other lines go. ``n_chars`` follows the text."""
-    repeats = materialize(near_lines.repeated_lines(docs), scratch_path(spark, "repeated-lines")).withColumnRenamed("doc_id", "of")
-    joined = docs.join(repeats, docs["doc_id"] == repeats["of"], "left")
-    text = F.when(F.col("drop").isNull(), F.col("text")).otherwise(near_lines.without(F.col("text"), F.col("drop")))
-    cut = joined.withColumn("text", text).where(F.col("drop").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    repeats = materialize(near_lines.repeated_lines(docs), scratch_path(spark, "repeated-lines"))
+    of, drop = unused(docs, "of"), unused(docs, "drop")
+    joined = docs.join(repeats.toDF(of, drop), F.col("doc_id") == F.col(of), "left")
+    text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(near_lines.without(F.col("text"), F.col(drop)))
+    cut = joined.withColumn("text", text).where(F.col(drop).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -45,9 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, source, token_ids, n_tokens, lossless)``: tokens, and whether they decode to the text."""
-    coded = docs.select("doc_id", "source", "text", byte_pairs.encode(F.col("text")).alias("token_ids"))
-    lossless = byte_pairs.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), lossless.alias("lossless"))
+    coded = docs.select("doc_id", "source", "text", byte_pairs.round_trip(F.col("text")).alias("coded"))
+    lossless = F.col("coded.bytes") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "source", F.col("coded.ids").alias("token_ids"), F.size("coded.ids").alias("n_tokens"), lossless.alias("lossless"))
 
 
 STAGES = [
