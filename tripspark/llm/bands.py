@@ -22,12 +22,13 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     ``items`` is a stored table ``(id, bands, code)`` with one row per id: hashed bands and one byte
     per coordinate. Items that share a band are compared by all coordinates, in tiles of bounded
     size, and joined if they agree in a share of at least ``likely``. Bands that occur once, which
-    are most, are counted but never joined.
+    are most, are counted but never joined. Only bands that need several tiles are looked up.
     """
     banded = items.select("id", F.explode("bands").alias("band"))
     shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/bands")
-    meeting = in_tiles(maybe_in(banded, "band", shared).join(shared, "band"), "id", TILE)
-    meeting = meeting.join(items.select("id", "code"), "id")
+    passed = maybe_in(items.select("id", "code", F.explode("bands").alias("band")), "band", shared)
+    large = shared.where(F.col("n") > TILE)
+    meeting = in_tiles(passed.join(large, "band", "left").withColumn("n", F.coalesce("n", F.lit(1))), "id", TILE)
 
     def agreeing(batch: pd.DataFrame) -> pd.DataFrame:
         tile = tile_numbers(batch, ["band"])

@@ -30,8 +30,8 @@ def bits_of(hashed: Column) -> tuple[Column, Column]:
     return F.shiftrightunsigned(hashed, 58).cast("int"), F.shiftrightunsigned(hashed, 52).bitwiseAND(63).cast("int")
 
 
-def maybe_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``key`` may be in the stored table ``keys`` (same column); few others pass."""
+def _filter(df: DataFrame, key: str, keys: DataFrame, how: str) -> tuple[DataFrame, Column]:
+    """``df`` with the filter's words of the stored table ``keys``, and whether a row's key may be in it."""
     words = words_for(keys.count())
     word, bits = unused(df, "filter_word"), unused(df, "filter_bits")
     h = F.xxhash64(key)
@@ -39,5 +39,19 @@ def maybe_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     one = F.expr("shiftleft(1L, bit)")
     table = keys.select(word_of(h, words).alias(word), F.explode(mask).alias("bit")).groupBy(word).agg(F.bit_or(one).alias(bits))
     first, second = bits_of(h)
-    kept = df.withColumn(word, word_of(h, words)).join(F.broadcast(table), word)
-    return kept.where((F.getbit(bits, first) == 1) & (F.getbit(bits, second) == 1)).select(*(F.col(f"`{c}`") for c in df.columns))
+    joined = df.withColumn(word, word_of(h, words)).join(F.broadcast(table), word, how)
+    return joined, (F.getbit(bits, first) == 1) & (F.getbit(bits, second) == 1)
+
+
+def maybe_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be in the stored table ``keys`` (same column); few others pass."""
+    joined, maybe = _filter(df, key, keys, "inner")
+    return joined.where(maybe).select(*(F.col(f"`{c}`") for c in df.columns))
+
+
+def parted(df: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``maybe_in`` passes, and all others, those with a null key among them."""
+    joined, maybe = _filter(df, key, keys, "left")
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    maybe = F.col(f"`{key}`").isNotNull() & F.coalesce(maybe, F.lit(False))
+    return joined.where(maybe).select(*columns), joined.where(~maybe).select(*columns)

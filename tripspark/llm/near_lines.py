@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripspark.llm.bands import TILE, likely_clusters
-from tripspark.llm.bloom import maybe_in
+from tripspark.llm.bloom import maybe_in, parted
+from tripspark.llm.columns import unused
 from tripspark.llm.components import components
 from tripspark.llm.shingles import GOLDEN, distinct, mixed_bits, similar_pairs
 from tripspark.llm.tiles import cluster_tiles, forest_links, tile_batches, tile_numbers
@@ -60,15 +61,19 @@ def character_shingles(lines: list[str], size: int) -> tuple[np.ndarray, np.ndar
     return owner[: len(run)][starts], mixed_bits(run[starts])
 
 
-def variety(line: str) -> int:
-    """The number of different short shingles, or a number above ``MOST`` if there are more."""
-    n = 0
-    for end in (2 * MOST, len(line)):
-        part = line[:end]
-        n = len(set(zip(part, part[1:], part[2:], strict=False)))
-        if n > MOST or end >= len(line):
-            break
-    return n
+def varieties(lines: list[str]) -> np.ndarray:
+    """Each line's number of different short shingles, or a number above ``MOST`` if there are more."""
+    head = 2 * MOST
+    code = np.frombuffer("".join(x[:head].ljust(head, "\0") for x in lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    code = code.reshape(len(lines), head).astype(np.uint64)
+    run = code[:, :-2] << np.uint64(42) | code[:, 1:-1] << np.uint64(21) | code[:, 2:]
+    length = np.array([len(x) for x in lines])
+    run[np.arange(head - 2) >= length[:, None] - 2] = EMPTY
+    run.sort(1)
+    found = (run[:, 0] != EMPTY) + ((run[:, 1:] != run[:, :-1]) & (run[:, 1:] != EMPTY)).sum(1)
+    for i in np.flatnonzero((found <= MOST) & (length > head)).tolist():  # monotonous long lines
+        found[i] = len(set(zip(lines[i], lines[i][1:], lines[i][2:], strict=False)))
+    return found
 
 
 def signatures(owner: np.ndarray, item: np.ndarray, n: int) -> np.ndarray:
@@ -92,8 +97,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, LINES_AT_ONCE):
             part = batch.slice(at, LINES_AT_ONCE)
-            varieties = np.array([variety(x) for x in part.column("line").to_pylist()])
-            for size, used in ((SHORT, varieties <= MOST), (LONG, varieties >= LEAST)):
+            found = varieties(part.column("line").to_pylist())
+            for size, used in ((SHORT, found <= MOST), (LONG, found >= LEAST)):
                 if used.any():
                     yield _sketched(part.filter(pa.array(used)), size)
 
@@ -166,7 +171,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     places = materialize(lines.select("doc_id", "line_no", "id"), f"{work}/places")
     sketched = lines.select("id", "line").mapInArrow(_sketch, "id long, bands array<long>, code binary")
-    items = materialize(sketched.dropDuplicates(["id"]), f"{work}/items")
+    # Most lines occur once; only sketches of others have to meet to leave one of each.
+    several = materialize(places.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select(F.explode(F.array("id", F.col("id") + 1)).alias("id")), f"{work}/several")
+    sketched = materialize(sketched, f"{work}/sketches")
+    again, once = parted(sketched, "id", several)
+    items = once.unionByName(materialize(again.dropDuplicates(["id"]), f"{work}/one-of-several"))
     clusters = likely_clusters(items, LIKELY, work)
 
     texts = maybe_in(lines.select(F.col("id").alias("of"), "line"), "of", clusters.select(line_of("node").alias("of")))
@@ -187,11 +196,23 @@ def without(text: Column, drop: Column) -> Column:
     return F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(drop, i)), "\n")
 
 
+def with_drops(docs: DataFrame, drops: DataFrame, drop: str, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with the numbers of its repeated lines, or null, in a new column ``drop``.
+
+    ``drops`` is the stored result of ``repeated_lines``. Documents without repeated lines are not shuffled.
+    """
+    of = unused(docs, "of")
+    drops = drops.toDF(id_col, drop)
+    some, none = parted(docs, id_col, drops)
+    joined = some.join(drops.withColumnRenamed(id_col, of), F.col(f"`{id_col}`") == F.col(of), "left").drop(of)
+    return joined.unionByName(none, allowMissingColumns=True)
+
+
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, removed)`` for every row: its text without repeated lines, and how many went.
 
     A text of repeated lines only becomes empty; null stays null. An empty table gives an empty result.
     """
     drops = materialize(repeated_lines(docs, id_col, text_col), scratch_path(docs.sparkSession, "repeated-lines"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(drops, "doc_id", "left")
+    rows = with_drops(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), drops, "drop")
     return rows.select("doc_id", F.when(F.col("drop").isNull(), F.col("text")).otherwise(without(F.col("text"), F.col("drop"))).alias("text"), F.coalesce(F.array_size("drop"), F.lit(0)).alias("removed"))
