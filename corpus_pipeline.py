@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without repeated lines; those that had no other lines go. ``n_chars`` follows the text."""
     repeats = materialize(near_lines.repeated_lines(docs), scratch_path(spark, "repeated-lines"))
-    of, drop = unused(docs, "of"), unused(docs, "drop")
-    joined = docs.join(repeats.toDF(of, drop), F.col("doc_id") == F.col(of), "left")
+    drop = unused(docs, "drop")
+    joined = near_lines.with_drops(docs, repeats, drop)
     text = F.when(F.col(drop).isNull(), F.col("text")).otherwise(near_lines.without(F.col("text"), F.col(drop)))
     cut = joined.withColumn("text", text).where(F.col(drop).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
