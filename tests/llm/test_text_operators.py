@@ -195,11 +195,13 @@ def test_learned_threats_stay_threats(spark):
 def test_languages_and_switches(spark):
     other = [w[::-1] + "ij" for w in WORDS]
     texts = [" ".join(random.Random(i).choices(WORDS if i % 2 else other, k=60)) for i in range(200)]
-    docs = documents(spark, [*texts, None, "", "12 34 !"]).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "xa").otherwise("xb"))
+    docs = documents(spark, [*texts, None, "", "12 34 !", "½ ² ① Ⅷ"]).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "xa").otherwise("xb"))
     field = languages.train(docs.where("doc_id < 120"))
     got = by_id(docs.select("doc_id", languages.language(field, F.col("text")).alias("l")), "l")
     assert all(got[i].lang == ("xa" if i % 2 else "xb") for i in range(200))
-    assert [tuple(got[i]) for i in (200, 201, 202)] == [("und", 0.0)] * 3
+    assert [tuple(got[i]) for i in (200, 201, 202, 203)] == [("und", 0.0)] * 4
+    unknown = languages.train(docs.where("false"))
+    assert {tuple(r.l) for r in docs.select(languages.language(unknown, F.col("text")).alias("l")).collect()} == {("und", 0.0)}
     assert field.label([" ".join(WORDS[:30] + other[:30])])[0].min() > 0.4
 
 

@@ -189,6 +189,9 @@ def language(field: Field, text: Column) -> Column:
 
     Null texts, texts without a letter, and all texts if the field knows no language, are ``und`` with score 0.
     """
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not field.languages:
+        return nothing
     shared = SparkContext.getOrCreate().broadcast((field.languages, field.weights, field.transitions))
 
     @F.pandas_udf("lang string, score double")
@@ -200,8 +203,9 @@ def language(field: Field, text: Column) -> Column:
                 shares.append(known.label(texts.iloc[at : at + TEXTS_AT_ONCE].tolist()))
             share = np.concatenate(shares)
             score = share.max(1, initial=0.0)
-            best = [known.languages[i] if s > 0 else UNDETERMINED for i, s in zip(share.argmax(1), score, strict=True)] if known.languages else [UNDETERMINED] * len(texts)
+            best = [known.languages[i] if s > 0 else UNDETERMINED for i, s in zip(share.argmax(1), score, strict=True)]
             yield pd.DataFrame({"lang": best, "score": np.minimum(score, 1.0)})
 
-    return labelled(text)
+    # Fractions, superscripts and Roman numerals look like words to the pattern above, but are no letters.
+    return F.when(text.rlike(r"\p{L}"), labelled(text)).otherwise(nothing)
 
