@@ -67,7 +67,7 @@ def test_forecast_actual_matches_counts(spark, folder, con):
 
 def test_anomalies_are_far_from_expected(spark, folder):
     for r in models.fare_anomaly_detection_query(spark, folder).collect():
-        assert abs(r.score) > 6
+        assert r.score is None if r.reason != "unusual fare" else abs(r.score) > 6
 
 
 def test_anomalies_of_incomplete_trips_and_routes(spark):
@@ -86,6 +86,8 @@ def test_anomalies_of_incomplete_trips_and_routes(spark):
     rows += [trip("no distance", 5, None, 900.0, 20.0), trip("no end", 5, 6.0, 900.0, None), trip("ends early", 5, 6.0, 900.0, -5.0)]
     rows += [trip("neither", 5, None, 900.0, None), trip("elsewhere", 5, 6.0, 70.0, 24.0), trip("no fare", 5, 6.0, None, 24.0), trip("unknown", 200, None, 20.0, None)]
     schema = "fleet string, source_file string, pickup timestamp_ntz, dropoff timestamp_ntz, PULocationID long, DOLocationID long, trip_distance double, fare_amount double, dropoff_ok boolean"
-    got = {r.source_file: r.reason for r in models.fare_anomaly_detection(spark.createDataFrame(rows, schema)).collect()}
+    trips = spark.createDataFrame(rows, schema)
+    assert models.fare_anomaly_detection(trips.limit(0)).collect() == []
+    got = {r.source_file: r.reason for r in models.fare_anomaly_detection(trips).collect()}
     unusual = dict.fromkeys(["no distance", "no end", "ends early", "neither", "elsewhere"], "unusual fare")
     assert got == unusual | {"no fare": "no fare", "unknown": "nothing to judge the fare by"}
