@@ -70,6 +70,14 @@ def test_repeated_lines_go_fuzzy_ones_too(spark):
     assert got == {0: (f"{line}\n\nfirst", 0), 1: (other, 1), 2: ("", 2), 3: (None, 0), 4: ("", 0), 5: ("short", 1)}
 
 
+def test_different_lines_with_one_hash_stay(spark, monkeypatch):
+    # All lines of equal length get the same hash; only true repeats may go.
+    monkeypatch.setattr(near_lines, "line_hash", lambda line: F.length(line).cast("long") * 1000)
+    a, b, c = ("".join(x * 40) for x in ("ab", "cd", "ef"))
+    got = by_id(near_lines.without_repeated_lines(documents(spark, [f"{a}\n{b}", f"{c}\n{b}", f"{a}\n{a} {b}"])), "text", "removed")
+    assert got == {0: (f"{a}\n{b}", 0), 1: (c, 1), 2: (f"{a} {b}", 1)}
+
+
 def test_short_lines_that_differ_in_a_word_are_repeats(spark):
     # Boilerplate made up for the test, 40 to 80 characters long.
     pairs = [

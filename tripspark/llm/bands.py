@@ -14,19 +14,34 @@ from tripspark.session import materialize
 
 TILE = 1500
 ROWS_AT_ONCE = 30_000
+# Band numbers are as short as keeps unrelated bands apart in all but a few cases of a hundred.
+NUMBERS_PER_ITEM = 512
+
+
+def packed(values: np.ndarray) -> list[bytes]:
+    """Per row, four bits of each coordinate; the number of coordinates is even."""
+    low = (values & 15).astype(np.uint8)
+    return [row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]]
+
+
+def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many coordinates the packed rows of ``a`` and ``b`` agree, one in sixteen by chance."""
+    differ = a ^ b
+    return np.count_nonzero(differ & 15 == 0, 1) + np.count_nonzero(differ >> 4 == 0, 1)
 
 
 def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     """``(node, component)`` of the items that may have a similar partner.
 
-    ``items`` is a stored table ``(id, bands, code)`` with one row per id: hashed bands and one byte
-    per coordinate. Items that share a band are compared by all coordinates, in tiles of bounded
+    ``items`` is a stored table ``(id, bands, code)`` with one row per id: hashed bands and the
+    ``packed`` coordinates. Items that share a band are compared by all coordinates, in tiles of bounded
     size, and joined if they agree in a share of at least ``likely``. Bands that occur once, which
     are most, are counted but never joined. Only bands that need several tiles are looked up.
     """
-    banded = items.select("id", F.explode("bands").alias("band"))
+    numbers = F.lit((1 << min(62, (items.count() * NUMBERS_PER_ITEM).bit_length())) - 1)
+    banded = items.select("id", "code", F.explode("bands").alias("band")).withColumn("band", F.col("band").bitwiseAND(numbers))
     shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/bands")
-    passed = maybe_in(items.select("id", "code", F.explode("bands").alias("band")), "band", shared)
+    passed = maybe_in(banded, "band", shared)
     large = shared.where(F.col("n") > TILE)
     meeting = in_tiles(passed.join(large, "band", "left").withColumn("n", F.coalesce("n", F.lit(1))), "id", TILE)
 
@@ -41,7 +56,7 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
         while len(first := first[first < len(tile) - apart]) and len(first := first[tile[first] == tile[first + apart]]):
             for at in range(0, len(first), ROWS_AT_ONCE):
                 a = first[at : at + ROWS_AT_ONCE]
-                near = np.count_nonzero(code[a] == code[a + apart], 1) >= likely * code.shape[1]
+                near = agreement(code[a], code[a + apart]) >= likely * 2 * code.shape[1]
                 found.append((a[near], a[near] + apart))
             apart += 1
         return forest_links(batch["id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.llm.bands import likely_clusters
+from tripspark.llm.bands import likely_clusters, packed
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
 from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles, similar_pairs
@@ -36,8 +36,8 @@ from tripspark.session import materialize, scratch_path
 # A pair at 0.8 shares none of 30 bands of 6 coordinates once in 9,000 cases.
 BANDS, ROWS = 30, 6
 COORDINATES = BANDS * ROWS
-# Signatures of a pair at 0.8 agree in at least this share of coordinates, but for one case in 3,000.
-LIKELY = 0.7
+# Signatures of a pair at 0.8 agree in at least this share of packed coordinates, but for one case in 2,900.
+LIKELY = 0.71
 TEXTS_AT_ONCE = 500
 TILE = 1500
 
@@ -70,7 +70,7 @@ def signatures(owner: np.ndarray, unit: np.ndarray, n: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, same, bands, code)``: a digest of the shingles, the hashed bands and a byte per coordinate.
+    """``(doc_id, same, bands, code)``: a digest of the shingles, the hashed bands and the packed coordinates.
 
     Texts without words have no sketch.
     """
@@ -87,13 +87,12 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 bands = np.zeros((part.num_rows, BANDS), np.uint64)
                 for r in range(ROWS):
                     bands = mixed_bits(bands + darts[:, r::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN)
-                codes = (darts & 0xFF).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").filter(pa.array(used)),
                         pa.array(same[used].view(np.int64)),
                         pa.array(list(bands[used].view(np.int64)), pa.list_(pa.int64())),
-                        pa.array([c.tobytes() for c in codes[used]], pa.binary()),
+                        pa.array(packed(darts[used]), pa.binary()),
                     ],
                     ["doc_id", "same", "bands", "code"],
                 )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.llm.bands import TILE, likely_clusters
+from tripspark.llm.bands import TILE, likely_clusters, packed
 from tripspark.llm.bloom import maybe_in, parted
 from tripspark.llm.columns import unused
 from tripspark.llm.components import components
@@ -39,8 +39,8 @@ BANDS = {
     SHORT: np.concatenate([np.arange(COORDINATES) * step % COORDINATES for step in (1, 5, 7)]).reshape(-1, 6),
     LONG: np.arange(COORDINATES).reshape(-1, 4),
 }
-# Signatures of a pair at 0.8 agree in at least this share of coordinates, but for one case in 700.
-LIKELY = 0.6
+# Signatures of a pair at 0.8 agree in at least this share of packed coordinates, but for one case in 1,500.
+LIKELY = 0.62
 LINES_AT_ONCE = 2000
 EMPTY = np.iinfo(np.uint64).max
 
@@ -109,11 +109,10 @@ def _sketched(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
     bands = np.zeros((part.num_rows, len(chosen)), np.uint64) + np.arange(len(chosen), dtype=np.uint64)
     for coordinates in chosen.T:
         bands = mixed_bits(bands + values[:, coordinates])
-    codes = (values >> np.uint64(40)).astype(np.uint8)
     offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(chosen))
     ids = part.column("id").to_numpy() + (size == SHORT)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())), pa.array([c.tobytes() for c in codes], pa.binary())],
+        [pa.array(ids), pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())), pa.array(packed(values >> np.uint64(40)), pa.binary())],
         ["id", "bands", "code"],
     )
 
@@ -151,12 +150,21 @@ def line_of(item: str) -> Column:
     return F.col(item).bitwiseAND(F.lit(-2).cast("long"))
 
 
+def line_hash(line: str) -> Column:
+    """The hash from which a line gets its id."""
+    return F.xxhash64(line)
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, line_no, line, id)`` for each line that is not blank; ``id`` is an even hash of the trimmed line."""
+    """``(doc_id, line_no, line, id, proof)`` for each line that is not blank.
+
+    ``id`` is an even hash of the trimmed line. Among very many lines, different ones may have the same;
+    ``proof``, a hash with another seed, tells them apart.
+    """
     blanks = F.regexp_replace(text_col, r"[\x09\x0B-\x0D]", " ")
     split = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(blanks, "\n")).alias("line_no", "line"))
     trimmed = split.withColumn("line", F.trim("line"))
-    return trimmed.where("line != ''").withColumn("id", F.xxhash64("line")).withColumn("id", line_of("id"))
+    return trimmed.where("line != ''").withColumns({"id": line_hash("line"), "proof": F.xxhash64(F.lit(1), "line")}).withColumn("id", line_of("id"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,12 +172,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     The first occurrence of a component, by document id and line number, is not in the list. Blank
     lines never count, null texts have no lines, and rows with a null id are left alone. Rows that
-    repeat an id are one document.
+    repeat an id are one document, which keeps a line number if any of its rows has a first occurrence there.
     """
     spark = docs.sparkSession
     work = scratch_path(spark, "lines")
     lines = _lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    places = materialize(lines.select("doc_id", "line_no", "id"), f"{work}/places")
+    places = materialize(lines.select("doc_id", "line_no", "id", "proof"), f"{work}/places")
     sketched = lines.select("id", "line").mapInArrow(_sketch, "id long, bands array<long>, code binary")
     # Most lines occur once; only sketches of others have to meet to leave one of each.
     several = materialize(places.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select(F.explode(F.array("id", F.col("id") + 1)).alias("id")), f"{work}/several")
@@ -178,16 +186,24 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     items = once.unionByName(materialize(again.dropDuplicates(["id"]), f"{work}/one-of-several"))
     clusters = likely_clusters(items, LIKELY, work)
 
-    texts = maybe_in(lines.select(F.col("id").alias("of"), "line"), "of", clusters.select(line_of("node").alias("of")))
+    # Of different lines with one id, that with the smallest proof is compared; the others count as unlike any.
+    texts = maybe_in(lines.select(F.col("id").alias("of"), "line", "proof"), "of", clusters.select(line_of("node").alias("of")))
+    texts = texts.groupBy("of").agg(F.min_by("line", "proof").alias("line"))
     tiles, rows = cluster_tiles(clusters, TILE)
-    tiled = texts.dropDuplicates(["of"]).join(tiles.withColumn("of", line_of("node")), "of").withColumnRenamed("node", "id")
+    tiled = texts.join(tiles.withColumn("of", line_of("node")), "of").withColumnRenamed("node", "id")
     exact = tile_batches(tiled, ["component"], rows, LINES_AT_ONCE).applyInPandas(_similar, "a long, b long")
     fuzzy = materialize(components(exact.select(line_of("a").alias("a"), line_of("b").alias("b"))), f"{work}/fuzzy").withColumnRenamed("node", "id")
 
-    named = places.join(fuzzy, "id", "left").select("doc_id", "line_no", F.coalesce("component", "id").alias("component"))
-    first = named.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = named.join(first, "component").where(F.struct("doc_id", "line_no") != F.col("first"))
-    return again.groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
+    # Only lines that occur again or resemble others can be repeats.
+    meeting = materialize(maybe_in(places, "id", several.select("id").unionByName(fuzzy.select("id"))), f"{work}/meeting")
+    compared = maybe_in(meeting, "id", fuzzy).groupBy("id").agg(F.min("proof").alias("proof"))
+    named = meeting.join(fuzzy.join(compared, "id"), ["id", "proof"], "left")
+    named = named.select("doc_id", "line_no", F.coalesce("component", "id").alias("component"), F.when(F.col("component").isNull(), F.col("proof")).alias("proof"))
+    first = named.groupBy("component", "proof").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).select("first.*", F.lit(True).alias("first"))
+    # Repeats are what a document has besides first occurrences; found by document, a very common line needs no task of its own.
+    marked = named.select("doc_id", "line_no", F.lit(False).alias("first")).unionByName(first)
+    numbers = [F.collect_set(F.when(F.col("first") == is_first, F.col("line_no"))) for is_first in (False, True)]
+    return marked.groupBy("doc_id").agg(F.array_except(*numbers).alias("drop")).where(F.size("drop") > 0)
 
 
 def without(text: Column, drop: Column) -> Column:
