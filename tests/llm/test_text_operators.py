@@ -99,6 +99,13 @@ def test_lines_of_all_lengths_meet_their_variants(spark):
     assert got == {0: 0, 1: len(texts) + 1}
 
 
+def test_copies_teach_a_language_no_more_than_one_text(spark):
+    rows = [(" ".join(prose(i, 30)), "ab"[i % 2]) for i in range(60)]
+    fields = [languages.train(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 2000)]
+    assert fields[0].languages == ["a", "b"] and fields[0].weights.any()
+    assert (fields[0].weights == fields[1].weights).all() and (fields[0].transitions == fields[1].transitions).all()
+
+
 def test_mixture_meets_targets(spark):
     texts = [" ".join(prose(i, 5 + i % 90)) for i in range(900)] + [None, ""]
     docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a").when(F.col("doc_id") % 3 == 1, "b"))

@@ -26,7 +26,7 @@ WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 FEATURES = 1 << 17
-# Labelled texts that the training uses at most, on average, of each language; smaller corpora are used whole.
+# Different labelled texts that the training uses at most, on average, of each language; smaller corpora are used whole.
 SAMPLE = 1000
 TASKS = 4
 # Words of one chain; longer texts are several chains.
@@ -157,21 +157,21 @@ class Field:
 def train(texts: DataFrame, text_col: str = "text", label_col: str = "lang") -> Field:
     """A field learned from labelled ``texts``; null labels and texts without letters teach nothing.
 
-    About ``SAMPLE`` texts per language are drawn by a hash of the text. The result has one column of
-    weights per language, about half a megabyte each.
+    About ``SAMPLE`` different texts per language are drawn by a hash of the text; copies teach no more
+    than one text does. The result has one column of weights per language, about half a megabyte each.
     """
     labelled = texts.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")).where("lang is not null and text is not null")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    counts = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = sorted(counts)
     field = Field(languages)
     if not languages:
         return field
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, SAMPLE / counts[lang])))
     hashed = F.xxhash64("text")
-    sample = labelled.where(F.pmod(hashed, F.lit(1_000_003)) / 1_000_003.0 < share[F.col("lang")])
+    sample = labelled.where(F.pmod(hashed, F.lit(1_000_003)) / 1_000_003.0 < share[F.col("lang")]).dropDuplicates(["text", "lang"])
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("text", ignore_index=True)
+        group = group.sort_values(["text", "lang"], ignore_index=True)
         own = Field(languages)
         own.fit(group["text"].tolist(), group["lang"].map(languages.index).to_numpy())
         return pd.DataFrame({"words": [len(group)], "weights": [own.weights.tobytes()], "transitions": [own.transitions.tobytes()]})
