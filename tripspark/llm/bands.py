@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
-from tripspark.llm.tiles import forest_links, in_tiles, rows_in_tiles, tile_batches, tile_numbers
+from tripspark.llm.tiles import links_within
 from tripspark.session import materialize
 
 TILE = 1500
@@ -36,20 +36,15 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     ``items`` is a stored table ``(id, bands, code)`` with one row per id: hashed bands and the
     ``packed`` coordinates. Items that share a band are compared by all coordinates, in tiles of bounded
     size, and joined if they agree in a share of at least ``likely``. Bands that occur once, which
-    are most, are counted but never joined. Only bands that need several tiles are looked up.
+    are most, are counted but never joined.
     """
     numbers = F.lit((1 << min(62, (items.count() * NUMBERS_PER_ITEM).bit_length())) - 1)
     banded = items.select("id", "code", F.explode("bands").alias("band")).withColumn("band", F.col("band").bitwiseAND(numbers))
     shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/bands")
     passed = maybe_in(banded, "band", shared)
-    large = shared.where(F.col("n") > TILE)
-    meeting = in_tiles(passed.join(large, "band", "left").withColumn("n", F.coalesce("n", F.lit(1))), "id", TILE)
 
-    def agreeing(batch: pd.DataFrame) -> pd.DataFrame:
-        tile = tile_numbers(batch, ["band"])
-        order = np.argsort(tile, kind="stable")
-        tile = tile[order]
-        code = np.frombuffer(b"".join(batch["code"]), np.uint8).reshape(len(batch), -1)[order]
+    def agreeing(rows: pd.DataFrame, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        code = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
         found = [(np.empty(0, np.int64),) * 2]
         # All pairs of a tile, by their distance in the sorted rows.
         first, apart = np.arange(len(tile)), 1
@@ -59,8 +54,8 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
                 near = agreement(code[a], code[a + apart]) >= likely * 2 * code.shape[1]
                 found.append((a[near], a[near] + apart))
             apart += 1
-        return forest_links(batch["id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
+        a, b = map(np.concatenate, zip(*found, strict=True))
+        return a, b
 
-    kind = dict(items.dtypes)["id"]
-    links = tile_batches(meeting, ["band"], rows_in_tiles(shared, TILE), ROWS_AT_ONCE).applyInPandas(agreeing, f"a {kind}, b {kind}")
+    links = links_within(passed, "band", "id", shared, TILE, ROWS_AT_ONCE, agreeing, f"{work}/agreeing")
     return materialize(components(links), f"{work}/clusters")

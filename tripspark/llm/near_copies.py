@@ -10,7 +10,7 @@ long it is.
 1. Texts with the same shingles collapse into one representative.
 2. Signatures are cut into bands; representatives that share a band are compared by their whole
    signatures, which joins those that may be similar enough into small clusters.
-3. Inside a cluster, all texts are compared exactly, in tiles of bounded size.
+3. Inside a cluster, texts are compared exactly, in tiles of bounded size.
 4. Links found to be similar enough form the final classes.
 
 No step emits the pairs of a group: each tile returns a spanning forest of its links.
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tripspark.llm.bands import likely_clusters, packed
 from tripspark.llm.bloom import maybe_in
 from tripspark.llm.components import components
-from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles, similar_pairs
-from tripspark.llm.tiles import cluster_tiles, forest_links, tile_batches, tile_numbers
+from tripspark.llm.shingles import GOLDEN, mixed_bits, shingles, similar_in_tiles
+from tripspark.llm.tiles import links_within
 from tripspark.session import materialize, scratch_path
 
 # A pair at 0.8 shares none of 30 bands of 6 coordinates once in 9,000 cases.
@@ -70,7 +70,7 @@ def signatures(owner: np.ndarray, unit: np.ndarray, n: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, same, bands, code)``: a digest of the shingles, the hashed bands and the packed coordinates.
+    """``(doc_id, text_hash, same, bands, code)``: a digest of the shingles, the hashed bands and the packed coordinates.
 
     Texts without words have no sketch.
     """
@@ -90,30 +90,21 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").filter(pa.array(used)),
+                        part.column("text_hash").filter(pa.array(used)),
                         pa.array(same[used].view(np.int64)),
                         pa.array(list(bands[used].view(np.int64)), pa.list_(pa.int64())),
                         pa.array(packed(darts[used]), pa.binary()),
                     ],
-                    ["doc_id", "same", "bands", "code"],
+                    ["doc_id", "text_hash", "same", "bands", "code"],
                 )
 
-    read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    return read.mapInArrow(sketch, f"doc_id {dict(read.dtypes)['doc_id']}, same long, bands array<long>, code binary")
+    read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")).where("doc_id is not null")
+    return read.mapInArrow(sketch, f"doc_id {dict(read.dtypes)['doc_id']}, text_hash long, same long, bands array<long>, code binary")
 
 
-def similar_links(batch: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest, in each tile, of texts with a weighted Jaccard similarity of 0.8 or more."""
-    tile = tile_numbers(batch, ["component"])
-    order = np.argsort(tile, kind="stable")
-    owner, unit = shingles(batch["text"].iloc[order].tolist())
-    ends = np.append(np.flatnonzero(np.diff(tile[order])) + 1, len(batch))
-    found, first = [(np.empty(0, np.int64),) * 2], 0
-    for end in ends.tolist():
-        lo, hi = np.searchsorted(owner, [first, end])
-        a, b = similar_pairs(owner[lo:hi] - first, unit[lo:hi], end - first)
-        found.append((a + first, b + first))
-        first = end
-    return forest_links(batch["doc_id"].to_numpy()[order], *map(np.concatenate, zip(*found, strict=True)))
+def similar_texts(rows: pd.DataFrame, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of texts, inside each tile, with a weighted Jaccard similarity of 0.8 or more."""
+    return similar_in_tiles(*shingles(rows["text"].tolist()), tile)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,20 +118,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     spark = docs.sparkSession
     work = scratch_path(spark, "near-copies")
     sketched = materialize(sketches(docs, id_col, text_col), f"{work}/sketches")
-    id_type = dict(sketched.dtypes)["doc_id"]
     same = sketched.groupBy("same").agg(F.min("doc_id").alias("first_id"))
-    firsts = sketched.join(same.withColumnRenamed("first_id", "doc_id"), ["doc_id", "same"]).dropDuplicates(["doc_id"])
-    firsts = materialize(firsts.select(F.col("doc_id").alias("id"), "bands", "code"), f"{work}/firsts")
+    firsts = sketched.join(same.withColumnRenamed("first_id", "doc_id"), ["doc_id", "same"]).dropDuplicates(["same"])
+    firsts = materialize(firsts.withColumnRenamed("same", "id"), f"{work}/firsts")
     clusters = likely_clusters(firsts, LIKELY, work)
 
-    texts = maybe_in(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), "node", clusters.select("node"))
-    tiles, rows = cluster_tiles(clusters, TILE)
-    tiled = texts.dropDuplicates(["node"]).join(tiles, "node").withColumnRenamed("node", "doc_id")
-    exact = tile_batches(tiled, ["component"], rows, TEXTS_AT_ONCE).applyInPandas(similar_links, f"a {id_type}, b {id_type}")
-    classes = components(exact).withColumnRenamed("node", "first_id")
-
-    known = sketched.select("doc_id", "same").join(same, "same").join(classes, "first_id", "left")
-    known = known.select("doc_id", F.coalesce("component", "first_id").alias("class_id")).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    # Rows may share an id, so a text is found by its id and its hash.
+    wanted = materialize(clusters.join(firsts.select(F.col("id").alias("node"), "doc_id", "text_hash"), "node"), f"{work}/wanted")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    texts = maybe_in(texts, "text_hash", wanted).join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("component", "node", "text")
+    sizes = materialize(clusters.groupBy("component").agg(F.count("*").alias("n")), f"{work}/sizes")
+    similar = links_within(texts, "component", "node", sizes, TILE, TEXTS_AT_ONCE, similar_texts, f"{work}/similar")
+
+    # Different texts under one id belong together.
+    shared = sketched.groupBy("doc_id").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a != b").select("doc_id", "a")
+    shared = materialize(shared, f"{work}/shared-ids")
+    tied = maybe_in(sketched.select("doc_id", F.col("same").alias("b")), "doc_id", shared).join(shared, "doc_id").select("a", "b")
+    joined = components(similar.unionByName(tied)).withColumnRenamed("node", "same")
+    names = joined.join(same, "same").groupBy("component").agg(F.min("first_id").alias("name"))
+    classes = materialize(joined.join(names, "component").select("same", "name"), f"{work}/classes")
+
+    known = sketched.select("doc_id", "same").join(same, "same").join(classes, "same", "left")
+    known = known.select("doc_id", F.coalesce("name", "first_id").alias("class_id")).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     every = docs.select(F.col(id_col).alias("doc_id")).join(known, "doc_id", "left")
     class_id = F.coalesce("class_id", "doc_id")
     return every.select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))

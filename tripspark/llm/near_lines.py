@@ -24,8 +24,8 @@ from tripspark.llm.bands import TILE, likely_clusters, packed
 from tripspark.llm.bloom import maybe_in, parted
 from tripspark.llm.columns import unused
 from tripspark.llm.components import components
-from tripspark.llm.shingles import GOLDEN, distinct, mixed_bits, similar_pairs
-from tripspark.llm.tiles import cluster_tiles, forest_links, tile_batches, tile_numbers
+from tripspark.llm.shingles import GOLDEN, distinct, mixed_bits, similar_in_tiles
+from tripspark.llm.tiles import links_within
 from tripspark.session import materialize, scratch_path
 
 SHORT, LONG = 3, 5
@@ -129,20 +129,9 @@ def _item_shingles(ids: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct(np.concatenate(owners), np.concatenate(items))
 
 
-def _similar(batch: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest, in each tile, of lines with an exact Jaccard similarity of 0.8 or more."""
-    tile = tile_numbers(batch, ["component"])
-    order = np.argsort(tile, kind="stable")
-    ids = batch["id"].to_numpy()[order]
-    owner, item = _item_shingles(ids, batch["line"].to_numpy(object)[order])
-    ends = np.append(np.flatnonzero(np.diff(tile[order])) + 1, len(batch))
-    found, first = [(np.empty(0, np.int64),) * 2], 0
-    for end in ends.tolist():
-        lo, hi = np.searchsorted(owner, [first, end])
-        a, b = similar_pairs(owner[lo:hi] - first, item[lo:hi], end - first)
-        found.append((a + first, b + first))
-        first = end
-    return forest_links(ids, *map(np.concatenate, zip(*found, strict=True)))
+def _similar(rows: pd.DataFrame, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of lines, inside each tile, with an exact Jaccard similarity of 0.8 or more."""
+    return similar_in_tiles(*_item_shingles(rows["id"].to_numpy(), rows["line"].to_numpy(object)), tile)
 
 
 def line_of(item: str) -> Column:
@@ -189,9 +178,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Of different lines with one id, that with the smallest proof is compared; the others count as unlike any.
     texts = maybe_in(lines.select(F.col("id").alias("of"), "line", "proof"), "of", clusters.select(line_of("node").alias("of")))
     texts = texts.groupBy("of").agg(F.min_by("line", "proof").alias("line"))
-    tiles, rows = cluster_tiles(clusters, TILE)
-    tiled = texts.join(tiles.withColumn("of", line_of("node")), "of").withColumnRenamed("node", "id")
-    exact = tile_batches(tiled, ["component"], rows, LINES_AT_ONCE).applyInPandas(_similar, "a long, b long")
+    members = texts.join(clusters.withColumn("of", line_of("node")), "of").select("component", F.col("node").alias("id"), "line")
+    sizes = materialize(clusters.groupBy("component").agg(F.count("*").alias("n")), f"{work}/sizes")
+    exact = links_within(members, "component", "id", sizes, TILE, LINES_AT_ONCE, _similar, f"{work}/similar")
     fuzzy = materialize(components(exact.select(line_of("a").alias("a"), line_of("b").alias("b"))), f"{work}/fuzzy").withColumnRenamed("node", "id")
 
     # Only lines that occur again or resemble others can be repeats.

@@ -79,3 +79,18 @@ def similar_pairs(owner: np.ndarray, item: np.ndarray, n: int) -> tuple[np.ndarr
         block[owner[lo:hi], column[lo:hi] - at] = 1
         common += block @ block.T
     return np.nonzero(np.triu(common >= SIMILARITY * (size[:, None] + size - common) - 1e-3, 1))
+
+
+def similar_in_tiles(owner: np.ndarray, item: np.ndarray, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The similar pairs inside each run of equal numbers in ``tile``, which has one entry per set.
+
+    ``owner`` and ``item`` are sorted by owner.
+    """
+    found, first = [(np.empty(0, np.int64),) * 2], 0
+    for end in np.append(np.flatnonzero(np.diff(tile)) + 1, len(tile)).tolist():
+        lo, hi = np.searchsorted(owner, [first, end])
+        a, b = similar_pairs(owner[lo:hi] - first, item[lo:hi], end - first)
+        found.append((a + first, b + first))
+        first = end
+    a, b = map(np.concatenate, zip(*found, strict=True))
+    return a, b
