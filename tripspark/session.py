@@ -54,7 +54,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (under the shared folder) and return it read back.
 
     One job, and the returned DataFrame's plan is a plain scan, so iterative jobs can chain it
-    without their plans growing.
+    without their plans growing. Such tables are read once or twice, so they are packed tightly.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
