@@ -30,6 +30,11 @@ def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.count_nonzero(differ & 15 == 0, 1) + np.count_nonzero(differ >> 4 == 0, 1)
 
 
+def band_numbers(items: int) -> int:
+    """The largest band number for so many items; all its bits are set."""
+    return (1 << min(62, (items * NUMBERS_PER_ITEM).bit_length())) - 1
+
+
 def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     """``(node, component)`` of the items that may have a similar partner.
 
@@ -38,7 +43,7 @@ def likely_clusters(items: DataFrame, likely: float, work: str) -> DataFrame:
     size, and joined if they agree in a share of at least ``likely``. Bands that occur once, which
     are most, are counted but never joined.
     """
-    numbers = F.lit((1 << min(62, (items.count() * NUMBERS_PER_ITEM).bit_length())) - 1)
+    numbers = F.lit(band_numbers(items.count()))
     banded = items.select("id", "code", F.explode("bands").alias("band")).withColumn("band", F.col("band").bitwiseAND(numbers))
     shared = materialize(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/bands")
     passed = maybe_in(banded, "band", shared)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.llm.bands import TILE, likely_clusters, packed
+from tripspark.llm.bands import TILE, band_numbers, likely_clusters, packed
 from tripspark.llm.bloom import maybe_in, parted
 from tripspark.llm.columns import unused
 from tripspark.llm.components import components
@@ -93,22 +93,24 @@ def signatures(owner: np.ndarray, item: np.ndarray, n: int) -> np.ndarray:
     return found.reshape(n, k)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], numbers: int) -> Iterator[pa.RecordBatch]:
+    """Signatures of lines, with band numbers of as many bits as ``numbers`` has."""
     for batch in batches:
         for at in range(0, batch.num_rows, LINES_AT_ONCE):
             part = batch.slice(at, LINES_AT_ONCE)
             found = varieties(part.column("line").to_pylist())
             for size, used in ((SHORT, found <= MOST), (LONG, found >= LEAST)):
                 if used.any():
-                    yield _sketched(part.filter(pa.array(used)), size)
+                    yield _sketched(part.filter(pa.array(used)), size, numbers)
 
 
-def _sketched(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
+def _sketched(part: pa.RecordBatch, size: int, numbers: int) -> pa.RecordBatch:
     values = signatures(*character_shingles(part.column("line").to_pylist(), size), part.num_rows)
     chosen = BANDS[size]
     bands = np.zeros((part.num_rows, len(chosen)), np.uint64) + np.arange(len(chosen), dtype=np.uint64)
     for coordinates in chosen.T:
         bands = mixed_bits(bands + values[:, coordinates])
+    bands &= np.uint64(numbers)
     offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * len(chosen))
     ids = part.column("id").to_numpy() + (size == SHORT)
     return pa.RecordBatch.from_arrays(
@@ -167,7 +169,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     work = scratch_path(spark, "lines")
     lines = _lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     places = materialize(lines.select("doc_id", "line_no", "id", "proof"), f"{work}/places")
-    sketched = lines.select("id", "line").mapInArrow(_sketch, "id long, bands array<long>, code binary")
+    # A line is one item or two.
+    numbers = band_numbers(2 * places.count())
+    sketched = lines.select("id", "line").mapInArrow(lambda batches: _sketch(batches, numbers), "id long, bands array<long>, code binary")
     # Most lines occur once; only sketches of others have to meet to leave one of each.
     several = materialize(places.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select(F.explode(F.array("id", F.col("id") + 1)).alias("id")), f"{work}/several")
     sketched = materialize(sketched, f"{work}/sketches")
