@@ -127,6 +127,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     wanted = materialize(clusters.join(firsts.select(F.col("id").alias("node"), "doc_id", "text_hash"), "node"), f"{work}/wanted")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     texts = maybe_in(texts, "text_hash", wanted).join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("component", "node", "text")
+    texts = materialize(texts, f"{work}/texts")
     sizes = materialize(clusters.groupBy("component").agg(F.count("*").alias("n")), f"{work}/sizes")
     similar = links_within(texts, "component", "node", sizes, TILE, TEXTS_AT_ONCE, similar_texts, f"{work}/similar")
 

@@ -183,6 +183,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = maybe_in(lines.select(F.col("id").alias("of"), "line", "proof"), "of", clusters.select(line_of("node").alias("of")))
     texts = texts.groupBy("of").agg(F.min_by("line", "proof").alias("line"))
     members = texts.join(clusters.withColumn("of", line_of("node")), "of").select("component", F.col("node").alias("id"), "line")
+    members = materialize(members, f"{work}/members")
     sizes = materialize(clusters.groupBy("component").agg(F.count("*").alias("n")), f"{work}/sizes")
     exact = links_within(members, "component", "id", sizes, TILE, LINES_AT_ONCE, _similar, f"{work}/similar")
     fuzzy = materialize(components(exact.select(line_of("a").alias("a"), line_of("b").alias("b"))), f"{work}/fuzzy").withColumnRenamed("node", "id")
