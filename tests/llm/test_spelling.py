@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tripspark.llm.spelling import spelling_variants
+from tripspark.llm.spelling import near_words, spelling_variants
 
 
 def near(a: str, b: str) -> bool:
@@ -60,3 +60,10 @@ def test_ties_take_the_first_word_and_no_words_give_nothing(spark):
     words = ["abcdez"] * 25 + ["abcdey"] * 25 + ["abcdex"] * 5
     assert variants(spark, words)["abcdex"] == ("abcdey", "abcdey", 5, 2, 25)
     assert variants(spark, []) == {}
+
+
+def test_signatures_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([("letter", 5), ("letters", 5)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    near = near_words(spark.read.parquet(str(tmp_path / "words")))
+    assert near.count() == 2
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()

@@ -44,7 +44,8 @@ def near_words(counted: DataFrame) -> DataFrame:
     signed = counted.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
     other = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
     close = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = signed.join(other, "signature").where(close).select("word", "n", "near", "near_n").distinct()
+    # Signatures take far more room than the stored words from which Spark estimates their size: never broadcast them.
+    pairs = signed.join(other.hint("merge"), "signature").where(close).select("word", "n", "near", "near_n").distinct()
     both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(both))
 
