@@ -120,6 +120,21 @@ def test_months_are_copied_by_position(spark, tmp_path):
     assert [r.line for r in spark.read.parquet(bad).collect()] == ["cut,short"]
 
 
+def test_files_with_equal_headers_are_staged_together(spark, tmp_path, monkeypatch):
+    names = list(GREEN_CSV_TYPES)
+    for shard in range(5):
+        header = names[::-1] if shard == 3 else names
+        (tmp_path / f"green_tripdata_2020-01_00{shard}.csv").write_text("\n".join([",".join(header), *["," * (len(names) - 1)] * shard]) + "\n")
+    staged, replace = [], StagingTable.replace
+    monkeypatch.setattr(StagingTable, "replace", lambda self, df: staged.append(replace(self, df)))
+    report = insert_months(spark, str(tmp_path), "2020-01", "2020-01", str(tmp_path / "table"), str(tmp_path / "bad")).collect()
+    assert staged == [0 + 1 + 2 + 4, 3]
+    assert sorted((r.file_name[-5], r.rows_written, r.status) for r in report) == [
+        ("0", 0, "loaded"), ("1", 1, "loaded"), ("2", 2, "loaded"), ("3", 0, "rejected"), ("4", 4, "loaded"),
+    ]
+    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "table")).collect()) == [0, 0, 0, 1, 1, 2, 3]
+
+
 def test_dropping_a_missing_staging_table_fails(spark):
     table = StagingTable(spark)
     with pytest.raises(FileNotFoundError):

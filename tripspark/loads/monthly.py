@@ -48,17 +48,40 @@ def parsed_csv(spark: SparkSession, paths: list[str], types: dict[str, str] = GR
     return parse_lines(read_lines(spark, paths), types, file_count=len(paths))
 
 
+def _indexed(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """All lines parsed, with their 0-based ``index`` in the file; and each file's columns."""
+    lines = read_lines(spark, paths)
+    parsed = ordinal_within(parse_lines(lines, file_count=len(paths)), "file_name", "line_no")
+    names = lines.where("line_no = 0").select("file_name", split_fields(strip_cr(F.col("line"))).alias("names"))
+    return parsed, {r.file_name: r.names for r in names.collect()}
+
+
 def parsed_by_file(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
     """All lines parsed, with their 0-based ``index`` in the file, stored by file; and each file's columns.
 
     A filter on ``file_name`` then reads that file's rows only.
     """
-    lines = read_lines(spark, paths)
-    parsed = ordinal_within(parse_lines(lines, file_count=len(paths)), "file_name", "line_no")
+    parsed, names = _indexed(spark, paths)
     stored = scratch_path(spark, "parsed-by-file")
     parsed.write.partitionBy("file_name").parquet(stored)
-    names = lines.where("line_no = 0").select("file_name", split_fields(strip_cr(F.col("line"))).alias("names"))
-    return spark.read.schema(parsed.schema).parquet(stored), {r.file_name: r.names for r in names.collect()}
+    return spark.read.schema(parsed.schema).parquet(stored), names
+
+
+def parsed_by_header(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[tuple[list[str], list[str]]]]:
+    """As ``parsed_by_file``, but stored by ``header``, the place of the file's columns in the second result.
+
+    That lists ``(columns, file names)`` for each different header, in order of the first file that has it.
+    A file without any line has no columns.
+    """
+    parsed, names = _indexed(spark, paths)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for name in sorted(path.rsplit("/", 1)[-1] for path in paths):
+        alike.setdefault(tuple(names.get(name, ())), []).append(name)
+    places = spark.createDataFrame([(name, i) for i, of_header in enumerate(alike.values()) for name in of_header], "file_name string, header int")
+    parsed = parsed.join(F.broadcast(places), "file_name")
+    stored = scratch_path(spark, "parsed-by-header")
+    parsed.write.partitionBy("header").parquet(stored)
+    return spark.read.schema(parsed.schema).parquet(stored), [(list(columns), found) for columns, found in alike.items()]
 
 
 def file_columns(names: list[str]) -> list[str | Column]:
