@@ -14,6 +14,9 @@ written in one partitioned job; other months of the table are never touched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ from tripspark.sources.paths import remove_own_path
 
 GREEN_PREFIX = "green_tripdata_"
 YELLOW_PREFIX = "yellow_tripdata_"
+# Files whose columns are looked up at the same time.
+SCHEMAS_AT_ONCE = 8
 
 
 class LoadError(RuntimeError):
@@ -214,16 +219,22 @@ def backfill_csv(
 
 # --------------------------------------------------------------------------- Parquet backfill
 
-def read_parquet_file(spark: SparkSession, path: str, schema=YELLOW_HISTORY) -> DataFrame:
-    """One monthly Parquet file conformed to the history table, tagged with its name and month.
+def read_parquet_files(spark: SparkSession, paths: list[str], schema=YELLOW_HISTORY) -> DataFrame:
+    """Monthly Parquet files conformed to the history table, each row tagged with its file's name and month.
 
-    Files are read one by one because months may disagree on a column's type (int versus long,
-    long versus double), which a single scan cannot reconcile.
+    Months may disagree on a column's type (int versus long, long versus double), which a single scan
+    cannot reconcile. So there is one scan for all files of equal columns: a scan for each file would
+    make every task report on all of them.
     """
-    df = spark.read.parquet(path)
+    with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike: dict[str, list[int]] = {}
+    for i, found in enumerate(schemas):
+        alike.setdefault(found.simpleString(), []).append(i)
     name = F.col("_metadata.file_name")
-    tagged = df.select("*", name.alias("source_file"), F.regexp_extract(name, r"_(\d{4}-\d{2})_", 1).alias(PARTITION))
-    return conform(tagged, schema)
+    tags = name.alias("source_file"), F.regexp_extract(name, r"_(\d{4}-\d{2})_", 1).alias(PARTITION)
+    scans = [spark.read.schema(schemas[of[0]]).parquet(*(paths[i] for i in of)) for of in alike.values()]
+    return reduce(DataFrame.unionByName, [conform(scan.select("*", *tags), schema) for scan in scans])
 
 
 def backfill_parquet(
@@ -246,10 +257,7 @@ def backfill_parquet(
     loaded = [m for m in months if files[m]]
     create_if_absent(spark, table_path, schema)
     if loaded:
-        parts = [read_parquet_file(spark, p, schema) for m in loaded for p in files[m]]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = read_parquet_files(spark, [p for m in loaded for p in files[m]], schema)
         with_rows = {r[PARTITION] for r in rows.select(PARTITION).distinct().collect()}
         replace_months(rows, table_path, loaded, with_rows, schema)
     counts = {r[PARTITION]: r.rows for r in rows_per_month(spark, table_path, schema, loaded).collect()} if loaded else {}
