@@ -8,10 +8,12 @@ import random
 from datetime import datetime, timedelta
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tripspark.loads.history import YELLOW_FILE_TYPES, YELLOW_HISTORY, conform, read_history
+from tripspark.loads.monthly import read_parquet_files
 from tripspark.loads.positional import insert_months
 from tripspark.loads.reconcile import reconcile
 from tripspark.loads.staging import StagingTable
@@ -135,6 +137,18 @@ def test_files_with_equal_headers_are_staged_together(spark, tmp_path, monkeypat
     assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "table")).collect()) == [0, 0, 0, 1, 1, 2, 3]
 
 
+def test_parquet_files_of_equal_columns_share_a_scan(spark, tmp_path):
+    for month in range(1, 7):
+        kind = "long" if month % 3 else "double"
+        row = spark.range(month).select(F.col("id").cast(kind).alias("passenger_count"))
+        pq.write_table(row.toArrow(), tmp_path / f"yellow_tripdata_2024-0{month}_000.parquet")
+    paths = sorted(map(str, tmp_path.glob("*.parquet")))
+    found = read_parquet_files(spark, paths)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+    counts = {(r.source_file, r.source_month): r.n for r in found.groupBy("source_file", "source_month").agg(F.count("passenger_count").alias("n")).collect()}
+    assert counts == {(os.path.basename(path), f"2024-0{i}"): i for i, path in enumerate(paths, 1)}
+
+
 def test_dropping_a_missing_staging_table_fails(spark):
     table = StagingTable(spark)
     with pytest.raises(FileNotFoundError):
