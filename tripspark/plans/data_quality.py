@@ -25,6 +25,8 @@ FARE_COMPONENTS = {
                "improvement_surcharge", "congestion_surcharge", "Airport_fee"],
 }
 MISMATCH_TOLERANCE = 0.005
+# Rows that one task compares with one another, whole.
+ROWS_TOGETHER = 500_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -109,13 +111,21 @@ FROM trips GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- duplicate rows
 
+def equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` dealt by whole rows into tasks of about ``ROWS_TOGETHER`` rows.
+
+    Grouping by every column holds a task's different rows in memory, so the number of tasks has to
+    grow with the table. Each task's share of a scan grows with it instead.
+    """
+    return df.repartition(-(-df.count() // ROWS_TOGETHER) or 1, *df.columns)
+
+
 def duplicate_trip_rows(trips: DataFrame, fleet: str) -> DataFrame:
     """Per file of one fleet: rows, distinct rows, repeats and the largest number of copies.
 
-    Rows are equal when every column is (NULL equal to NULL). The first aggregation groups on
-    the whole row; its map-side combine collapses repeats before they are shuffled.
+    Rows are equal when every column is (NULL equal to NULL).
     """
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = equal_rows_together(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = copies.groupBy("source_file").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
