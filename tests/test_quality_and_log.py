@@ -38,3 +38,14 @@ def test_duplicates_count_null_as_equal(spark):
     df = spark.createDataFrame(rows, "source_file string, a int, b double")
     got = {r.source_file: (r.rows, r.distinct_rows, r.duplicate_rows, r.max_copies) for r in dq.duplicate_trip_rows(df, "x").collect()}
     assert got == {"f": (3, 2, 1, 2), "g": (1, 1, 0, 1)}
+
+
+def test_tasks_that_compare_rows_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(dq, "ROWS_TOGETHER", 10)
+    rows = [("f", float(i // 2) * (-1) ** i, float("nan")) for i in range(100)] + [("f", 0.0, None), ("f", -0.0, None)]
+    df = spark.createDataFrame(rows, "source_file string, a double, b double")
+    assert dq.equal_rows_together(df).rdd.getNumPartitions() == 11
+    assert dq.dedupe_trips(df).count() == 100
+    [found] = dq.duplicate_trip_rows(df, "x").collect()
+    assert (found.rows, found.distinct_rows, found.max_copies) == (102, 100, 2)
+    assert dq.dedupe_trips(df)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -169,7 +169,7 @@ FROM c GROUP BY 1, 2
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """Each distinct row once (all columns compared, NULL equal to NULL)."""
-    return trips.dropDuplicates()
+    return equal_rows_together(trips).dropDuplicates()
 
 
 def dedupe_trips_query(spark: SparkSession, folder: str) -> DataFrame:
