@@ -52,3 +52,10 @@ def test_values_are_carried_over_tasks(spark):
     df = spark.createDataFrame(rows, "k string, i int, v int")
     for r in carry_forward(df, ["k"], ["i"], "v", "last").collect():
         assert r["last"] == ((r.i - 7) // 50 * 50 + 7 if r.i >= 7 else None)
+
+
+def test_warehouse_tasks_do_not_grow_with_a_month(spark, small_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_SORTED", 100)
+    built = warehouse.build_trip_warehouse(spark, small_folder, str(tmp_path / "warehouse"))
+    assert max(r[1] for r in built.groupBy("fleet", "source_month").count().select("fleet", "count").collect()) > 200
+    assert max(r[1] for r in built.groupBy(F.input_file_name()).count().collect()) <= 200

@@ -22,6 +22,8 @@ WAREHOUSE_COLUMNS = (
     "mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge, airport_fee"
 ).split(", ")
 _RENAMED = {"pickup_datetime": "pickup", "dropoff_datetime": "dropoff", "airport_fee": "Airport_fee"}
+# Rows that one task sorts and writes.
+ROWS_SORTED = 500_000
 _ADDED = ("fleet", "source_month", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
 
 
@@ -38,7 +40,10 @@ def build_trip_warehouse(spark: SparkSession, folder: str, path: str) -> DataFra
     stored = [c for c in WAREHOUSE_COLUMNS if c not in _ADDED]
     trips = fleet_trips(spark, folder, [_RENAMED.get(c, c) for c in stored]).toDF("fleet", *stored)
     built = trip_warehouse(trips.withColumn("source_month", file_month("source_file")), zones(spark, folder))
-    built.write.partitionBy("fleet", "source_month").parquet(path)
+    # Each task sorts its rows by month to write them. Its share stays the same however large the table or a month is.
+    tasks = -(-trips.count() // ROWS_SORTED) or 1
+    share = F.pmod(F.xxhash64("pickup_datetime"), F.lit(tasks))
+    built.repartition(tasks, "fleet", "source_month", share).write.partitionBy("fleet", "source_month").parquet(path)
     return spark.read.schema(built.schema).parquet(path).select(*WAREHOUSE_COLUMNS)
 
 
