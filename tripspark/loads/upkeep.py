@@ -6,7 +6,7 @@ shared folder before old ones are replaced, so a job that fails half-way loses n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,10 +23,9 @@ def month_files(table: DataFrame) -> DataFrame:
     return table.groupBy(PARTITION, F.col("_metadata.file_path").alias("path")).agg(F.count("*").alias("n"))
 
 
-def _contents(df: DataFrame) -> dict:
-    """Per month the number of rows and a checksum of them in any order."""
-    digest = F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))
-    return {r[0]: (r[1], r[2]) for r in df.groupBy(PARTITION).agg(F.count("*"), digest).collect()}
+def _contents(columns: list[str]) -> list[Column]:
+    """The number of rows and a checksum of them in any order."""
+    return [F.count("*").alias("n"), F.sum(F.xxhash64(*sorted(columns)).cast("decimal(38,0)")).alias("checksum")]
 
 
 def compact_history(spark: SparkSession, path: str, max_rows: int, schema: StructType = YELLOW_HISTORY) -> DataFrame:
@@ -46,11 +45,16 @@ def compact_history(spark: SparkSession, path: str, max_rows: int, schema: Struc
         old = table.where(F.col(PARTITION).isin(months))
         ahead = F.sum("n").over(Window.partitionBy(PARTITION).orderBy("path")) - F.col("n")
         places = files.select("path", ahead.alias("_ahead"))
-        numbered = old.select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("_row")).join(places, "path")
+        numbered = old.select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("_row"))
+        # The old rows are summed up while they are copied, because opening many small files again takes long.
+        seen, contents = Observation("old_rows"), _contents(schema.fieldNames())
+        numbered = numbered.observe(seen, *contents).join(places, "path")
         # Every new file but a month's last one is full.
         packed = numbered.withColumn("_file", F.floor((F.col("_ahead") + F.col("_row")) / max_rows)).drop("path", "_ahead", "_row")
         packed = materialize(packed, f"{work}/rows")
-        if _contents(packed.drop("_file")) != _contents(old):
+        copied = packed.agg(*contents).first().asDict()
+        # A stage that ran twice may have been summed up twice; only then are the old files read again.
+        if copied != seen.get and copied != old.agg(*contents).first().asDict():
             raise RuntimeError(f"the rows read back differ from those of {path}; the table is unchanged")
         new = packed.repartition(PARTITION, "_file").select(*schema.fieldNames())
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows).partitionBy(PARTITION).parquet(path)
