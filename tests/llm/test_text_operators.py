@@ -168,6 +168,14 @@ def test_common_spans_without_marks_are_added(spark):
     assert [[tuple(s) for s in got[i]] for i in range(300)] == want
 
 
+def test_rare_kinds_are_learned_among_many_numbers(spark):
+    # Numbers and addresses made up for the test: 40,000 texts with a short number, eight with an address.
+    numbers = spark.range(40_000).select(F.col("id").alias("doc_id"), F.format_string("order %d of today", F.col("id") + 1_000_000).alias("text"))
+    addresses = [(i, f"write to m{i}@site.org now") for i in range(40_000, 40_008)] + [(40_008, "write to m7 (at) site (dot) org now")]
+    added = personal_data.personal_data(numbers.unionByName(spark.createDataFrame(addresses, "doc_id long, text string"))).where("size(added) > 0")
+    assert {i: [tuple(s) for s in spans] for i, spans in by_id(added, "added").items()} == {40_008: [(0, 9, 31)]}
+
+
 def test_patterns_tell_scopes_apart():
     match = toxicity.Matcher(toxicity.Lexicon.seeded()).patterns
     hit = lambda text: {name for name, weight in zip(toxicity.PATTERNS, match(text), strict=True) if weight}
