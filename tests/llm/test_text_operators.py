@@ -7,7 +7,9 @@ import io
 import os
 import random
 import re
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,28 @@ def test_tokens_match_tiktoken_and_decode(spark):
         assert got[i] == (known.encode_ordinary(text or ""), (text or "").encode())
 
 
+def test_each_piece_of_many_texts_merges_once(monkeypatch):
+    codec = byte_pairs.Codec(byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)))
+    parts = [" ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "'s", "\u2014", "\u304b", "12", ".", "ing", "unlikelyword", " unlikelyword", "\u00e9"]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+    merged = []
+    merge = byte_pairs.merge_pieces
+    monkeypatch.setattr(byte_pairs, "merge_pieces", lambda pieces, ranks: merged.extend(pieces.to_pylist()) or merge(pieces, ranks))
+    got = codec.encode(pa.array(texts)).to_pylist()
+    assert len(merged) == len(set(merged)) == len({piece for text in texts for piece in codec.pieces(text)})
+
+    def plain(piece: bytes) -> list[int]:
+        """Merges the leftmost pair of the lowest rank until none is left."""
+        found, of = [piece[i : i + 1] for i in range(len(piece))], codec.ranks.of
+        while piece not in of and (joint := [(of[a + b], i) for i, (a, b) in enumerate(pairwise(found)) if a + b in of]):
+            i = min(joint)[1]
+            found[i : i + 2] = [found[i] + found[i + 1]]
+        return [of[piece]] if piece in of else [of[x] for x in found]
+
+    assert got == [[x for piece in codec.pieces(text) for x in plain(piece.encode())] for text in texts]
+
+
 def test_exact_copies_ignore_white_space(spark):
     texts = ["a b", "ab", " a\tb\n", None, "", "  ", "ab c", "x"] + ["same"] * 50
     got = by_id(exact_copies.exact_copies(documents(spark, texts)), "keep_id", "group_size", "kept", "text_sha256")
