@@ -13,8 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripspark.llm import byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, personal_data, toxicity, web_archives
-from tripspark.session import scratch_path
+from tripspark.llm import bloom, byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, personal_data, toxicity, web_archives
+from tripspark.session import materialize, scratch_path
 
 WORDS = [a + b for a in "ba ce di fo gu ka le mi no pu".split() for b in "ral ten sim lok vun".split()]
 
@@ -151,6 +151,17 @@ PLAIN = {
 }
 
 
+def test_copies_are_told_without_a_join_for_most_rows(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+    drawn = docs.select("doc_id", F.pmod(F.coalesce("doc_id", F.lit(2)), F.lit(3)).cast("int").alias("copies"))
+    numbers = materialize(drawn, scratch_path(spark, "numbers"))
+    told = bloom.with_number(docs, "doc_id", numbers, "copies").where("copies is not null")
+    assert told.count() > 18_000
+    assert told.where("copies != coalesce(doc_id, 2) % 3").isEmpty()
+    taken = mixture.mixed(docs, drawn).groupBy("doc_id").count()
+    assert taken.where("count != coalesce(doc_id, 2) % 3").isEmpty() and taken.count() == drawn.where("copies > 0").count()
+
+
 def test_strict_spans_equal_the_plain_patterns(spark):
     texts = ["é😀 a@b.c@d.e.f, ..@x.y-.z", "1.2.3.4.5.6.7.8 300.1.2.3 001.02.3.255", "x" * 20000, "1" * 20000, "+1 (383) 555-6083", "4337-1665-9846-4399", None, "", "4111 1111 1111 1111 now"]
     found = by_id(personal_data.personal_data(documents(spark, texts)), "strict")
