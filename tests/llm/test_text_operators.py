@@ -94,6 +94,12 @@ def test_repeated_lines_go_fuzzy_ones_too(spark):
     assert got == {0: (f"{line}\n\nfirst", 0), 1: (other, 1), 2: ("", 2), 3: (None, 0), 4: ("", 0), 5: ("short", 1)}
 
 
+def test_lines_that_differ_in_the_kind_of_blanks_are_repeats(spark):
+    texts = ["one line of words\nno other has this", "one\tline of\x0bwords\r\nnor this one here", "\x0cone line\rof words"]
+    got = by_id(near_lines.without_repeated_lines(documents(spark, texts)), "text")
+    assert got == {0: texts[0], 1: "nor this one here", 2: ""}
+
+
 def test_different_lines_with_one_hash_stay(spark, monkeypatch):
     # All lines of equal length get the same hash; only true repeats may go.
     monkeypatch.setattr(near_lines, "line_hash", lambda line: F.length(line).cast("long") * 1000)
