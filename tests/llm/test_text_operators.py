@@ -9,11 +9,12 @@ import random
 import re
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripspark.llm import bloom, byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, personal_data, toxicity, web_archives
+from tripspark.llm import bands, bloom, byte_pairs, exact_copies, languages, mixture, near_copies, near_lines, personal_data, shingles, toxicity, web_archives
 from tripspark.session import materialize, scratch_path
 
 WORDS = [a + b for a in "ba ce di fo gu ka le mi no pu".split() for b in "ral ten sim lok vun".split()]
@@ -108,6 +109,38 @@ def test_different_lines_with_one_hash_stay(spark, monkeypatch):
     assert got == {0: (f"{a}\n{b}", 0), 1: (c, 1), 2: (f"{a} {b}", 1)}
 
 
+def test_texts_that_lose_lines_stay_where_they_are(spark):
+    docs = documents(spark, ["a\nb\na", "c", None])
+    drops = materialize(spark.createDataFrame([(0, [2])], "doc_id long, drop array<int>"), scratch_path(spark, "drops"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = near_lines.with_drops(docs, drops, "gone")
+        assert by_id(joined, "gone") == {0: [2], 1: None, 2: None}
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_shared_bands_are_those_of_several_items(spark):
+    draw = random.Random(3)
+    drawn = [[draw.choice([5, draw.randrange(1 << 29), draw.randrange(256) << 21]) for _ in range(4)] for _ in range(500)]
+    items = spark.createDataFrame([(x,) for x in drawn], "bands array<long>").repartition(3)
+    counted = {b: n for b in {b for x in drawn for b in x} if (n := sum(x.count(b) for x in drawn)) > 1}
+    assert {r.band: r.n for r in bands.shared_bands(items, (1 << 29) - 1).collect()} == counted
+
+
+def test_similar_sets_in_small_and_large_tiles():
+    draw = np.random.default_rng(5)
+    tile = np.repeat(np.arange(60), draw.integers(1, 5, 60))
+    base = shingles.mixed_bits(np.arange(60 * 30, dtype=np.uint64)).reshape(60, 30)
+    sets = [set(base[t][draw.random(30) < 0.93].tolist()) for t in tile]
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    found = shingles.similar_in_tiles(*shingles.distinct(owner, np.array([i for x in sets for i in x], np.uint64)), tile)
+    pairs = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if tile[a] == tile[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert set(zip(*(x.tolist() for x in found), strict=True)) == pairs
+
+
 def test_short_lines_that_differ_in_a_word_are_repeats(spark):
     # Boilerplate made up for the test, 40 to 80 characters long.
     pairs = [
