@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import random
+import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tripspark.functions.trips import seconds_between, wall_micros, wall_time
 from tripspark.operators.carry import carry_forward
 from tripspark.plans import trip_flow, warehouse
+from tripspark.plans.fleet_reports import running_counts
 from sql_check import assert_same_rows
 
 QUERIES = [
@@ -38,6 +41,55 @@ def test_trips_carried_over_several_days(spark):
     assert trip_flow.peak_concurrent_trips(trips.limit(0)).collect() == []
 
 
+# Trips made up for the tests of next fares: around midnights, at equal moments, twice, and with nulls.
+FARES = "fleet string, PULocationID long, DOLocationID long, pickup timestamp_ntz, dropoff timestamp_ntz"
+
+
+def made_up_fares():
+    draw = random.Random(5)
+    start = datetime(1969, 12, 30, 23)
+    rows = []
+    for _ in range(600):
+        pickup = start + timedelta(minutes=draw.randrange(4 * 1440))
+        dropoff = draw.choice([None, pickup, *[pickup + timedelta(minutes=draw.randrange(1, 90))] * 6])
+        rows.append((draw.choice(["green", "yellow"]), draw.choice([1, 1, 1, 2, None]), draw.choice([1, 1, 2, 3, None]), pickup, dropoff))
+    return rows + rows[:50]
+
+
+@pytest.mark.parametrize("minutes", [0, 1, 15, 3000])
+def test_next_fares_equal_all_pairs(spark, minutes):
+    rows, span = made_up_fares(), timedelta(minutes=minutes)
+    expected = {}
+    for fleet, _, place, pickup, dropoff in rows:
+        if dropoff and dropoff > pickup:
+            waits = [r[3] - dropoff for r in rows if place is not None and r[:2] == (fleet, place) and timedelta(0) <= r[3] - dropoff < span]
+            expected.setdefault((fleet, place, dropoff.hour), []).append(waits)
+    trips = spark.createDataFrame(rows, FARES)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in trip_flow.next_fare_chances(trips, minutes).collect()}
+    assert found.keys() == expected.keys()
+    for key, waits in expected.items():
+        firsts = [min(w).total_seconds() / 60 for w in waits if w]
+        mean = pytest.approx(sum(firsts) / len(firsts)) if firsts else None
+        assert found[key] == (len(waits), len(firsts), sum(map(len, waits)), mean)
+    assert trip_flow.next_fare_chances(trips.limit(0)).collect() == []
+
+
+def test_next_fares_sort_events_once_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(trip_flow, "TRIPS_SORTED", 50)
+    plan = trip_flow.next_fare_chances(spark.createDataFrame(made_up_fares(), FARES))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"day#\d+L, 13\), REPARTITION_BY_NUM", plan)
+    # The second shuffle is of sums per location and hour.
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("Join")) == (2, 1, 0)
+
+
+def test_whole_groups_equal_dealt_ones(spark):
+    rows = [(k, i, i if i % 50 == 7 else None, i % 3) for k in ("a", "b") for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, i int, v int, n long")
+    for find in (lambda whole: carry_forward(df, ["k"], ["i"], "v", "last", whole), lambda whole: running_counts(df, ["k"], "i", "n", whole)):
+        dealt, whole = find(False), find(True)
+        assert sorted(whole.select(dealt.columns).collect(), key=lambda r: (r.k, r.i)) == sorted(dealt.collect(), key=lambda r: (r.k, r.i))
+
+
 def test_wall_clock_ignores_the_clock_change(spark):
     # Made-up times around the night in which clocks in New York, the session's zone, go forward.
     times = [datetime(2024, 3, 10, 1, 50), datetime(2024, 3, 10, 2, 10, 0, 7), datetime(2024, 3, 10, 3, 10), datetime(1960, 1, 1, 23, 59, 59, 999999)]

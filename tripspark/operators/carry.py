next_fare_chances: look at each location's days on their own

Symptom: next_fare_chances stores its events twice, shuffles and sorts them several times, and its sorts spill on large tables.
Evidence: over 0.09 GB, 787 MB of shuffle written and 917 MB read, 1070 JVM CPU seconds a GB, 45 million rows read, 15 exchanges and 6 sorts in the plan.
Fix: a drop-off only needs pickups of the minutes after it, so events are dealt by location and day, with a bounded number of trips per task, and sorted once; running_counts and carry_forward can keep such small groups whole. Drop-offs are summed by hour without being put together again.
Effect: at 1 GB of input CPU 1246 -> 442 s, shuffle 8.65 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 0.89 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 6480 -> 1977 s, shuffle 44.30 -> 7.59 GB, spill 5.67 -> 0.00 GB, read 18.73 -> 5.33 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 1611 -> 604 MB; with hot keys, at 1 GB of input CPU 1330 -> 453 s, shuffle 8.38 -> 1.36 GB, spill 0.12 -> 0.00 GB, read 3.19 -> 0.88 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 1074 -> 168 MB.

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from tripspark.session import materialize, scratch_path
 
 
-def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str, out: str, whole_groups: bool = False) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` at or before each row of its group, in ``order``.
 
     Rows are dealt by ranges of (keys, order), so even one huge group spreads over many tasks. Each
     task fills its own rows; the last values of earlier tasks, one row per task and group, fill what
     is left. The dealt rows are stored first, so that both passes see the same tasks. Keys may be
     null, and nulls of ``order`` come first.
+
+    Set ``whole_groups`` if the keys bound every group to what one task can hold, such as the events of
+    one place on one day. Groups then stay whole, which takes one shuffle and stores nothing.
     """
+    if whole_groups:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(so_far))
     dealt = df.repartitionByRange(*keys, *order).withColumn("_task", F.spark_partition_id())
     dealt = materialize(dealt, scratch_path(df.sparkSession, "carried"))
     known = F.when(F.col(value).isNotNull(), F.struct(*order))

@@ -271,7 +271,7 @@ FROM trips GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- duration percentiles
 
-def running_counts(counts: DataFrame, group_cols: list[str], value: str, count_col: str) -> DataFrame:
+def running_counts(counts: DataFrame, group_cols: list[str], value: str, count_col: str, whole_groups: bool = False) -> DataFrame:
     """Add ``_cum`` (rows of the group with a value up to this one) and ``_n`` (rows of the group).
 
     A distributed prefix sum: rows are range-partitioned on (group, value), so even a group that
@@ -279,7 +279,14 @@ def running_counts(counts: DataFrame, group_cols: list[str], value: str, count_c
     small table of per-task totals gives every (task, group) the count of the tasks before it.
     The partitioned rows are written to the shared folder first, so every pass sees the same
     partitions.
+
+    Set ``whole_groups`` if the group columns bound every group to what one task can hold, such as
+    the events of one place on one day. Groups then stay whole, which takes one shuffle and stores
+    nothing, and values may repeat within a group.
     """
+    if whole_groups:
+        group = Window.partitionBy(*group_cols)
+        return counts.withColumns({"_cum": F.sum(count_col).over(group.orderBy(value)), "_n": F.sum(count_col).over(group)})
     ranged = counts.repartitionByRange(*group_cols, value).withColumn("_pid", F.spark_partition_id())
     tagged = materialize(ranged, scratch_path(counts.sparkSession, "prefix-sums"))
     local = Window.partitionBy("_pid", *group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)

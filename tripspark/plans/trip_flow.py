@@ -1,16 +1,16 @@
 """Questions about trips in time: how many are under way at once, and where a cab finds its next fare.
 
-Both sort moments instead of pairing trips. Trips are first summed per moment, and running sums and
-carried values are found over many tasks (``running_counts``, ``carry_forward``), so neither a busy
-location nor a whole fleet has to fit one task.
+Both sort moments instead of pairing trips. Trips under way are summed per moment and counted over many
+tasks (``running_counts``), and a location's pickups are looked at day by day, so neither a busy location
+nor a whole fleet has to fit one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.functions.trips import date_of, wall_micros
+from tripspark.functions.trips import MICROS_PER_DAY, date_of, wall_micros
 from tripspark.operators.carry import carry_forward
 from tripspark.plans.fleet_reports import TRIPS_CTE, running_counts
 from tripspark.session import materialize, scratch_path
@@ -65,40 +65,49 @@ FROM levels WHERE level > 0 GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- next fares
 
+# Trips whose events one task sorts, three for each trip.
+TRIPS_SORTED = 300_000
+
 
 def next_fare_chances(trips: DataFrame, minutes: int = 15) -> DataFrame:
     """Per fleet, location and hour of drop-off: how often a pickup follows there within ``minutes``.
 
     A pickup follows a drop-off if it begins in the same location at that moment or less than
-    ``minutes`` later. No pair is ever made: with pickups numbered in order of time, the difference
-    between the numbers of the next pickup at two moments is how many lie between them.
+    ``minutes`` later. No pair is ever made: the pickups from the drop-off on, less those from the end
+    of its ``minutes`` on, are the ones that follow. So a drop-off needs only pickups soon after it, and
+    each location's days are looked at one by one, with the first pickups of the days after.
     """
     span = minutes * 60_000_000
-    begun = trips.select("fleet", F.col("PULocationID").alias("LocationID"), wall_micros("pickup").alias("moment"))
-    begun = begun.groupBy("fleet", "LocationID", "moment").agg(F.count("*").alias("n"))
-    numbered = running_counts(begun, ["fleet", "LocationID"], "moment", "n")
-    pickups = numbered.select("fleet", "LocationID", "moment", F.struct("moment", (F.col("_cum") - F.col("n")).alias("before")).alias("pickup"))
-    totals = begun.groupBy("fleet", "LocationID").agg(F.sum("n").alias("total"))
-
-    ended = trips.where(F.col("dropoff") > F.col("pickup"))
-    ended = ended.groupBy("fleet", F.col("DOLocationID").alias("LocationID"), wall_micros("dropoff").alias("ended")).agg(F.count("*").alias("dropoffs"))
-    probes = ended.select("fleet", "LocationID", "ended", "dropoffs", F.explode(F.array(F.lit(0), F.lit(span))).alias("after"))
-    probes = probes.withColumn("moment", F.col("ended") + F.col("after"))
-    # Latest first, and at equal moments the pickup first, so that the next pickup is carried to the probe.
-    events = pickups.unionByName(probes, allowMissingColumns=True).withColumns({"latest": -F.col("moment"), "probe": F.col("ended").isNotNull()})
-    found = carry_forward(events, ["fleet", "LocationID"], ["latest", "probe"], "pickup", "next").where("probe").join(totals, ["fleet", "LocationID"], "left")
-    before = F.coalesce("next.before", "total", F.lit(0))
-    each = found.groupBy("fleet", "LocationID", "ended").agg(
-        F.max("dropoffs").alias("dropoffs"),
-        F.sum(F.when(F.col("after") == 0, -before).otherwise(before)).alias("followers"),
-        F.max(F.when(F.col("after") == 0, F.col("next.moment") - F.col("ended"))).alias("wait"),
-    )
-    followed = F.sum(F.when(F.col("followers") > 0, F.col("dropoffs")).otherwise(0))
-    waited = F.sum(F.when(F.col("followers") > 0, F.col("dropoffs") * F.col("wait")))
-    hour = (F.pmod("ended", F.lit(86_400_000_000)) / 3_600_000_000).cast("int")
-    return each.groupBy("fleet", "LocationID", hour.alias("hour")).agg(
-        F.sum("dropoffs").alias("dropoffs"), followed.alias("followed"), F.sum(F.col("dropoffs") * F.col("followers")).alias("pickups"),
-        (waited / F.nullif(followed, F.lit(0)) / 60_000_000).alias("wait_minutes"),
+
+    def day(moment: Column) -> Column:
+        return moment - F.pmod(moment, F.lit(MICROS_PER_DAY))
+
+    begun = trips.dropna(subset=["fleet", "PULocationID", "pickup"]).select("fleet", F.col("PULocationID").alias("LocationID"), wall_micros("pickup").alias("moment"))
+    days = F.sequence(day(F.col("moment") - span), day(F.col("moment")), F.lit(MICROS_PER_DAY))
+    pickups = begun.select("fleet", "LocationID", F.explode(days).alias("day"), (-F.col("moment")).alias("latest"))
+
+    dropoffs = trips.where(F.col("dropoff") > F.col("pickup")).select("fleet", F.col("DOLocationID").alias("LocationID"), wall_micros("dropoff").alias("ended"))
+    # Pickups from the drop-off on count for it, those from the end of its minutes on against it.
+    edges = F.array(F.struct((-F.col("ended")).alias("latest"), F.lit(1).alias("edge")), F.struct((-F.col("ended") - span).alias("latest"), F.lit(-1).alias("edge")))
+    probes = dropoffs.select("fleet", "LocationID", day(F.col("ended")).alias("day"), F.inline(edges))
+
+    # A task's share stays the same however many trips there are. Events are narrow and pack well, so a share set by shuffled bytes would be too much to sort in memory.
+    tasks = -(-trips.count() // TRIPS_SORTED) or 1
+    keys = ["fleet", "LocationID", "day"]
+    events = pickups.unionByName(probes, allowMissingColumns=True).repartition(tasks, *keys)
+    # Latest first, and at equal moments the pickups first, as they have no edge.
+    begins = F.col("edge").isNull()
+    carried = carry_forward(events.withColumn("pickup", F.when(begins, -F.col("latest"))), keys, ["latest", "edge"], "pickup", "next", whole_groups=True)
+    found = running_counts(carried.withColumn("n", begins.cast("long")), keys, "latest", "n", whole_groups=True).where("edge is not null")
+
+    dropped = F.col("edge") == 1
+    wait = F.col("next") + F.col("latest")
+    wait = F.when(dropped & (wait < span), wait)
+    ended = F.when(dropped, -F.col("latest")).otherwise(-F.col("latest") - span)
+    hour = (F.pmod(ended, F.lit(MICROS_PER_DAY)) / 3_600_000_000).cast("int")
+    return found.groupBy("fleet", "LocationID", hour.alias("hour")).agg(
+        F.count_if(dropped).alias("dropoffs"), F.count(wait).alias("followed"), F.sum(F.col("edge") * F.col("_cum")).alias("pickups"),
+        (F.sum(wait) / F.nullif(F.count(wait), F.lit(0)) / 60_000_000).alias("wait_minutes"),
     )
 
 
