@@ -52,6 +52,18 @@ def test_routes_spread_over_tasks(spark, seats):
     assert shared_rides.shared_ride_savings(trips.limit(0), window, seats).collect() == []
 
 
+def test_trips_are_shuffled_once(spark):
+    # Two equal rows are one trip; a missing place is a place of its own.
+    start = datetime(2024, 3, 1)
+    rows = [("green", 1, 2, start), ("green", 1, 2, start), ("green", 1, 2, start + timedelta(minutes=9)), ("green", None, 2, start)]
+    trips = spark.createDataFrame(rows, "fleet string, PULocationID long, DOLocationID long, pickup timestamp_ntz").distinct()
+    rides = shared_rides.shared_ride_savings(trips)
+    # Ranges are found by reading what is dealt, so nothing but a stored table should lie below them.
+    below = rides._jdf.queryExecution().executedPlan().toString().split("Exchange rangepartitioning")[1]
+    assert "Exchange" not in below and "FileScan parquet" in below
+    assert sorted(map(tuple, rides.collect()), key=str) == [("green", 1, 2, 2, 2), ("green", None, 2, 1, 1)]
+
+
 def test_prices_rest_on_wider_areas(spark):
     places = spark.createDataFrame([(1, "A"), (2, "A"), (3, None)], "LocationID long, Borough string")
     start = datetime(2024, 3, 10, 1, 50)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.functions.trips import wall_micros
+from tripspark.session import materialize, scratch_path
 from tripspark.sources.fleets import FLEETS, read_fleet, standard_trips
 
 ROUTE = ("fleet", "PULocationID", "DOLocationID")
@@ -101,6 +102,8 @@ def shared_ride_savings(trips: DataFrame, window: timedelta = timedelta(minutes=
     """
     micros = window // timedelta(microseconds=1)
     pickups = trips.select(*ROUTE, wall_micros("pickup").alias("moment"))
+    # Read twice, to find the ranges and to deal by them. Stored first, so that ``trips`` and its shuffles are not.
+    pickups = materialize(pickups, scratch_path(trips.sparkSession, "pickups"))
     dealt = pickups.repartitionByRange(*ROUTE, "moment").sortWithinPartitions(*ROUTE, "moment")
     parts = dealt.mapInArrow(stretches(micros, max_trips), STRETCHES)
     # Stretches do not overlap in time, so the beginning of any of their rides puts them in order.
