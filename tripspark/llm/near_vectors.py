op7_near_vectors: join all blocks of a label's vectors in one place

Symptom: near_vectors spends most of its time copying vectors and on Python calls for thousands of small groups.
Evidence: over 0.02 GB, 51,282 vectors became 1,025,508 rows, one for each block and grid cell they reach; 1374 JVM, 2065 Python and 46 GC seconds a GB, 618 MB shuffled.
Fix: vectors are dealt once into tiles of their label, and each tile does the range join of every block, now two large blocks. The largest component of a vector is found once per vector instead of once per component.
Effect: at 0.6 GB of input CPU 358 -> 148 s, shuffle 0.89 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.11 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 210 -> 74 MB; at 6 GB of input CPU 10558 -> 769 s, shuffle 8.95 -> 1.51 GB, spill 37.51 -> 8.62 GB, read 8.07 -> 1.11 GB, longest task 178 -> 51 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 406 -> 164 s, shuffle 0.74 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.10 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 210 -> 72 MB.

@@ -3,15 +3,14 @@
 Unit vectors with a cosine of at least ``c`` are at a squared distance of at most ``2 - 2c``. Split
 into ``m`` blocks, they must be within a share of ``1/m`` of that budget in at least one block, so a
 range join per block finds every pair. A fixed random rotation first spreads the information evenly
-over the blocks. Inside a block, vectors are dealt to the cells of a grid over its first
-coordinates; a vector also visits the neighbouring cells that its range reaches. Candidates of all
-blocks are verified by their exact cosine, and a pair counts only in the first block that finds it,
-so links can be counted without ever listing pairs.
+over the blocks. The vectors of a label are dealt into tiles of bounded size in which every two of
+them meet once, and a tile joins all its blocks. So vectors are not copied for each block, and a pair
+is verified by its exact cosine once, however many blocks find it.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,98 +22,54 @@ from tripspark.llm.tiles import TILE_KEYS, forest, in_tiles
 from tripspark.session import materialize, scratch_path
 
 COSINE = 0.93
-BLOCK = 8
-GRID_COORDINATES = 2
+# Large blocks tell vectors apart well, and each block costs a pass over all pairs of a tile.
+BLOCKS = 2
 TILE = 3000
+ROWS_AT_ONCE = 256
 ROTATION_SEED = 7
-# Room for rounding in the range join, which the exact check takes back.
-SLACK = 1e-6
+# Room for rounding in the range join, which is in single precision. The exact check takes it back.
+SLACK = 1e-4
 
 
-def rotated(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors turned by a fixed random rotation."""
-    turn, _ = np.linalg.qr(np.random.default_rng(ROTATION_SEED).standard_normal((vectors.shape[1],) * 2))
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ turn
+@cache
+def rotation(dimension: int) -> np.ndarray:
+    """A fixed random rotation."""
+    return np.linalg.qr(np.random.default_rng(ROTATION_SEED).standard_normal((dimension, dimension)))[0]
 
 
-def blocks_of(dimension: int) -> list[slice]:
-    return [slice(at, min(at + BLOCK, dimension)) for at in range(0, dimension, BLOCK)]
-
-
-def cells(vectors: np.ndarray, block: slice, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, cell, home)``: each vector's own grid cell and the lower neighbours that it reaches.
-
-    Cells are twice as wide as the range. Of two vectors in neighbouring cells, the one in the
-    higher cell visits the other, so every pair in range meets in exactly one cell.
-    """
-    place = vectors[:, block][:, :GRID_COORDINATES] / (2 * reach)
-    home = np.floor(place).astype(np.int64)
-    rows, found, own = [], [], []
-    here = (0,) * home.shape[1]
-    for step in product((-1, 0, 1), repeat=home.shape[1]):
-        if step > here:
-            continue
-        own_cell, step = step == here, np.array(step)
-        gap = np.where(step < 0, place - home, np.where(step > 0, home + 1 - place, 0.0))
-        near = np.flatnonzero((gap <= 0.5 + SLACK).all(1))
-        rows.append(near)
-        found.append(home[near] + step)
-        own.append(np.full(len(near), own_cell))
-    return np.concatenate(rows), np.concatenate(found), np.concatenate(own)
-
-
-def _dealt(batches, cosine: float):
-    for batch in batches:
-        for dimension, group in batch.groupby(batch["vector"].str.len()):
-            vectors = rotated(np.stack(group["vector"]).astype(float))
-            blocks = blocks_of(dimension)
-            reach = np.sqrt((2 - 2 * cosine) / len(blocks)) + SLACK
-            for number, block in enumerate(blocks):
-                row, cell, home = cells(vectors, block, reach)
-                yield pd.DataFrame(
-                    {
-                        "rep": group["rep"].to_numpy()[row],
-                        "label": group["label"].to_numpy()[row],
-                        "copies": group["copies"].to_numpy()[row],
-                        "vector": group["vector"].to_numpy()[row],
-                        "block": number,
-                        "cell": [f"{dimension}:" + ":".join(map(str, c)) for c in cell.tolist()],
-                        "home": home,
-                    }
-                )
+def within_a_block(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(row of left, row of right)`` of rotated unit vectors that are within range in at least one block."""
+    blocks = np.array_split(np.arange(left.shape[1]), min(BLOCKS, left.shape[1]))
+    budget = (2 - 2 * cosine) / len(blocks) + SLACK
+    found = np.zeros((len(left), len(right)), bool)
+    for block in blocks:
+        a, b = left[:, block], right[:, block]
+        # The squared distance is a² + b² - 2ab.
+        found |= a @ b.T >= ((a**2).sum(1)[:, None] - budget) / 2 + (b**2).sum(1) / 2
+    return np.nonzero(found)
 
 
 def _linked(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Per vector of a tile: how many vectors it is linked to here, and the first one reachable."""
-    group = group.sort_values(["rep", "home"], ignore_index=True)
+    group = group.sort_values("rep", ignore_index=True)
     vectors = np.stack(group["vector"]).astype(float)
-    turned, number = rotated(vectors), int(group["block"].iat[0])
-    blocks = blocks_of(vectors.shape[1])
-    budget = (2 - 2 * cosine) / len(blocks) + SLACK
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    home, part = group["home"].to_numpy(), group["part"].to_numpy()
-    crossing = group["tile_row"].iat[0] != group["tile_column"].iat[0]
-
-    def within(a: np.ndarray, b: np.ndarray, block: slice) -> np.ndarray:
-        return ((turned[a, block] - turned[b, block]) ** 2).sum(1) <= budget
-
-    part_of = turned[:, blocks[number]]
-    square = (part_of**2).sum(1)
+    turned = (unit @ rotation(unit.shape[1])).astype(np.float32)
+    row, column = group["tile_row"].iat[0], group["tile_column"].iat[0]
+    rows, columns = (np.flatnonzero(group["part"] == part) for part in (row, column))
     left, right = [], []
-    for first in range(0, len(group), 512):
-        rows = slice(first, first + 512)
-        a, b = np.nonzero(square[rows, None] + square - 2 * part_of[rows] @ part_of.T <= budget + SLACK)
-        a += first
-        kept = (a < b) & (home[a] | home[b]) & ((part[a] != part[b]) if crossing else True)
-        a, b = a[kept], b[kept]
+    for first in range(0, len(rows), ROWS_AT_ONCE):
+        some = rows[first : first + ROWS_AT_ONCE]
+        # Within one part, only later vectors are new.
+        others = columns if row != column else columns[first:]
+        a, b = within_a_block(turned[some], turned[others], cosine)
+        a, b = some[a], others[b]
+        if row == column:
+            a, b = a[a < b], b[a < b]
         exact = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
-        a, b = a[exact], b[exact]
-        fresh = within(a, b, blocks[number])
-        for earlier in blocks[:number]:
-            fresh &= ~within(a, b, earlier)
-        left.append(a[fresh])
-        right.append(b[fresh])
-    a, b = np.concatenate(left), np.concatenate(right)
+        left.append(a[exact])
+        right.append(b[exact])
+    a, b = (np.concatenate([np.empty(0, int), *side]) for side in (left, right))
     copies = group["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(group)) + np.bincount(b, copies[a], len(group))
     reps = group["rep"].to_numpy()
@@ -138,24 +93,21 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
     )
     # Scaled by the largest component, no square can overflow or vanish; adding zero makes -0.0 equal to 0.0.
-    scaled = F.expr("transform(vector, x -> x / array_max(transform(vector, y -> abs(y))) + 0.0D)")
+    largest = "greatest(array_max(vector), -array_min(vector))"
+    scaled = F.expr(f"zip_with(vector, array_repeat({largest}, size(vector)), (x, most) -> x / most + 0.0D)")
     sane = rows.where(F.coalesce(sound, F.lit(False))).withColumn("vector", scaled)
     keyed = materialize(sane.withColumn("same", F.sha2(F.concat_ws(",", F.col("vector").cast("array<string>")), 256)), f"{work}/vectors")
     groups = keyed.groupBy("label", "same").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
     firsts = keyed.join(groups.withColumnRenamed("rep", "vec_id"), ["label", "same", "vec_id"]).dropDuplicates(["label", "same"])
-    firsts = firsts.select(F.col("vec_id").alias("rep"), "label", "copies", "vector")
-
-    types = dict(firsts.dtypes)
-    dealt = firsts.mapInPandas(
-        lambda batches: _dealt(batches, cosine),
-        f"rep {types['rep']}, label {types['label']}, copies long, vector array<double>, block int, cell string, home boolean",
-    )
-    dealt = materialize(dealt, f"{work}/cells")
-    keys = ["label", "block", "cell"]
-    # Only cells of more than one tile are looked up, so that vectors need not shuffle for it.
-    large = dealt.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > TILE)
-    sized = dealt.join(large, keys, "left").withColumn("n", F.coalesce("n", F.lit(1)))
-    found = in_tiles(sized, "rep", TILE).groupBy(*keys, *TILE_KEYS).applyInPandas(lambda group: _linked(group, cosine), f"rep {types['rep']}, n long, root {types['rep']}")
+    firsts = firsts.select(F.col("vec_id").alias("rep"), "label", "copies", "vector", F.size("vector").alias("dimension"))
+    firsts = materialize(firsts, f"{work}/firsts")
+
+    kind = dict(firsts.dtypes)["rep"]
+    keys = ["label", "dimension"]
+    # Only labels of more than one tile are looked up, so that vectors need not shuffle for it.
+    large = firsts.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > TILE)
+    sized = firsts.join(large, keys, "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    found = in_tiles(sized, "rep", TILE).groupBy(*keys, *TILE_KEYS).applyInPandas(lambda group: _linked(group, cosine), f"rep {kind}, n long, root {kind}")
     found = materialize(found, f"{work}/links")
     counts = found.groupBy("rep").agg(F.sum("n").alias("n"))
     reached = components(found.select(F.col("root").alias("a"), F.col("rep").alias("b"))).withColumnRenamed("node", "rep")
